@@ -111,15 +111,20 @@ def flatten_reports(reports: DataFrame, keep: list[str] | None = None) -> DataFr
     return staged.select(*keep, *feature_columns(F.col("entries")))
 
 
-def latest_copy(df: DataFrame, key: str = "report_id", order: str = "landed_at") -> DataFrame:
+def latest_copy(
+    df: DataFrame, key: str | list[str] = "report_id", order: str = "landed_at"
+) -> DataFrame:
     """Keep one row per ``key``: the latest ``order``, ties broken by content.
 
     Report copies repeat a page archived twice; one hash exchange on ``key``
-    chooses the copy.  Columns not used downstream are pruned before it.
+    chooses the copy.  Columns not used downstream are pruned before it.  A
+    key list such as ``[page_offset, report_id]`` reuses an input already
+    hash-partitioned by ``page_offset``.
     """
-    content = [c for c in df.columns if c not in (key, order)]
+    keys = [key] if isinstance(key, str) else list(key)
+    content = [c for c in df.columns if c not in (*keys, order)]
     tie = F.xxhash64(*content) if content else F.lit(0)
-    w = Window.partitionBy(key).orderBy(F.col(order).desc_nulls_last(), tie.desc())
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last(), tie.desc())
     return df.withColumn("_copy", F.row_number().over(w)).where("_copy = 1").drop("_copy")
 
 

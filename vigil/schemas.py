@@ -37,6 +37,22 @@ def _report_struct(names: str, version: str) -> str:
 # One archived report, as stored in the paged archive.
 REPORT_DDL = _report_struct("array<string>", "int")
 
+# Top-level fields of a report, in schema order.
+REPORT_FIELDS = [
+    "safetyreportid",
+    "safetyreportversion",
+    "receivedate",
+    "companynumb",
+    "serious",
+    "seriousnesshospitalization",
+    "seriousnessdeath",
+    "seriousnesslifethreatening",
+    "seriousnessother",
+    "occurcountry",
+    "primarysource",
+    "patient",
+]
+
 # One report element of a landed page's ``results`` list, in JSON form.
 LANDED_REPORT_DDL = _report_struct("variant", "string")
 
