@@ -28,7 +28,7 @@ def _check(name: str, value: Column, ok: Column) -> Column:
     )
 
 
-def _verdict(checks: list[Column]) -> DataFrame | Column:
+def _verdict(checks: list[Column]) -> Column:
     every = F.lit(True)
     for c in checks:
         every = every & c["ok"]
