@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import bpe, packing, token_counts, token_files
+from vigil.llm import bpe, packing, quality, secrets, token_counts, token_files
 from vigil.session import run_dir
 
 
@@ -50,3 +50,31 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a window of 1024 tokens."""
     return token_counts.count_tokens(table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document, learned from four fifths of the labels."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    scores = quality.score(docs, quality.train(docs, table(spark, tables_dir, "labels").where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of each document: counts by pattern, and all spans as ``kind:start:end``."""
+    found = secrets.find_secrets(table(spark, tables_dir, "documents"))
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = {k})) as long)").alias(f"n_{name}") for k, name in enumerate(("assign", "access", "hex"))]
+    base = F.sha2(F.expr(secrets.spans_text("filter(spans, s -> s.kind < 3)")).cast("binary"), 256)
+    return found.select("doc_id", *counts, base.alias("base_sha256"), F.expr(secrets.spans_text("spans")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raise NotImplementedError

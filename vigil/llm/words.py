@@ -21,8 +21,9 @@ BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C17
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240607).integers(1, 2**64, 256, dtype=np.uint64)
-_SEPARATOR = np.zeros(256, dtype=bool)
-_SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
+WORD_BYTES = np.ones(256, dtype=np.uint8)
+"""Byte classes for ``find_words``: 0 separates, and a word is a run of one other class."""
+WORD_BYTES[[0x20, *range(0x09, 0x0E)]] = 0
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
@@ -82,19 +83,17 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
+def find_words(texts: pa.Array, lower: bool = False, classes: np.ndarray = WORD_BYTES) -> Words:
     """Find and hash all words; ``lower`` first maps A-Z to a-z."""
     data, bounds = text_buffer(texts)
     if lower:
         data = _LOWER[data]
-    inside = ~_SEPARATOR[data]
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    edges = bounds[:-1][bounds[:-1] < len(data)]
-    begins[edges] = inside[edges]
-    stops = inside
-    stops[:-1] &= ~inside[1:] | begins[1:]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    kind = classes[data]
+    changes = np.ones(len(data) + 1, dtype=bool)
+    changes[1:-1] = kind[1:] != kind[:-1]
+    changes[bounds] = True
+    starts = np.flatnonzero((kind > 0) & changes[:-1])
+    ends = np.flatnonzero((kind > 0) & changes[1:]) + 1
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data) + 1)[starts])
