@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import bpe, packing, quality, secrets, token_counts, token_files
+from vigil.llm import bpe, near_duplicates, packing, quality, secrets, token_counts, token_files, vectors
 from vigil.session import run_dir
 
 
@@ -69,7 +69,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Documents that share at least 85 percent of their three-word shingles, grouped."""
+    return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,4 +78,5 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Embeddings with a cosine of at least 0.9, counted and grouped."""
+    return vectors.similar_vectors(table(spark, tables_dir, "embeddings"))
