@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import bpe, near_duplicates, packing, quality, secrets, token_counts, token_files, vectors
+from vigil.llm import bpe, near_duplicates, packing, passages, quality, secrets, token_counts, token_files, vectors
 from vigil.session import run_dir
 
 
@@ -74,7 +74,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Words of each document that a repeated run of 20 words covers, and a checksum of the rest."""
+    found = passages.remove_repeats(table(spark, tables_dir, "documents"), window=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
 
 
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
