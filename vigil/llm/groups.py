@@ -39,6 +39,12 @@ def _local_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["u", "v"])
 
 
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    """The frame from a table: joined as it is read, so that Spark can split a frequent key."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node it reaches, for all nodes with links.
 
@@ -59,9 +65,9 @@ def components(links: DataFrame) -> DataFrame:
         if current.join(current.selectExpr("v as u"), "u", "left_semi").isEmpty() and current.groupBy("u").count().where("count > 1").isEmpty():
             return current.selectExpr("u as node", "v as component").union(current.selectExpr("v", "v").distinct())
         both = current.union(current.select("v", "u"))
-        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("least"))
+        least = _written(both.groupBy("u").agg(F.least("u", F.min("v")).alias("least")), f"{path}-least")
         large = both.where("v > u").join(least, "u").selectExpr("v as u", "least as v").distinct()
-        lowest = large.groupBy("u").agg(F.min("v").alias("least"))
+        lowest = _written(large.groupBy("u").agg(F.min("v").alias("least")), f"{path}-lowest")
         handed = large.join(lowest, "u").where("v > least").selectExpr("v as u", "least as v")
         current = handed.union(lowest.selectExpr("u", "least as v")).distinct()
         turn += 1
@@ -76,6 +82,7 @@ def in_blocks(members: DataFrame, group: str, item: str, chunks: DataFrame) -> D
     sorted by block.
     """
     chunk = F.pmod(F.xxhash64(item), F.col("chunks")).cast("int")
+    chunks = _written(chunks, run_dir(chunks.sparkSession, "chunks"))
     cut = members.join(chunks, group).withColumn("chunk", chunk)
     blocks = F.expr("transform(sequence(0, int(chunks) - 1), x -> struct(least(chunk, x) as low, greatest(chunk, x) as high))")
     dealt = cut.select(*members.columns, "chunk", F.inline(blocks))

@@ -20,7 +20,7 @@ from vigil.llm.minhash import bands, signatures
 from vigil.llm.words import blocks, distinct_by_owner, find_words, mix, shingle_hashes
 from vigil.session import run_dir
 
-BLOCK_TEXTS = 128
+BLOCK_TEXTS = 64
 BLOCK_SHINGLES = 1_000_000
 """Texts, and shingles, in half a block of a family, about."""
 
