@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from vigil.session import run_dir
 
 
-def union_find(a: list[int], b: list[int]) -> dict[int, int]:
+MAX_LINKS = 500_000
+"""Links that one task joins by union-find alone."""
+
+
+def union_find(links: Iterable[tuple[int, int]]) -> dict[int, int]:
     """The least item that each linked item reaches."""
     parent: dict[int, int] = {}
 
@@ -24,19 +28,29 @@ def union_find(a: list[int], b: list[int]) -> dict[int, int]:
             parent[x], x = top, parent[x]
         return top
 
-    for x, y in zip(a, b):
+    for x, y in links:
         x, y = root(x), root(y)
         parent[max(x, y)] = min(x, y)
     return {x: root(x) for x in parent}
 
 
+def _pairs(batch: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+    return zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+
+
+def _links(roots: dict[int, int]) -> pa.RecordBatch:
+    links = [(x, r) for x, r in roots.items() if x != r]
+    return pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["u", "v"])
+
+
 def _local_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch of links by one link from each item to the least it reaches there."""
     for batch in batches:
-        roots = union_find(*(batch.column(i).to_pylist() for i in (0, 1)))
-        links = [(x, r) for x, r in roots.items() if x != r]
-        if links:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["u", "v"])
+        yield _links(union_find(_pairs(batch)))
+
+
+def _whole_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _links(union_find(pair for batch in batches for pair in _pairs(batch)))
 
 
 def _written(frame: DataFrame, path: str) -> DataFrame:
@@ -45,11 +59,11 @@ def _written(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
     """``node`` and ``component``, the least node it reaches, for all nodes with links.
 
-    ``links`` has two columns of ids. Each partition joins its own links by union-find. Then
-    every node hands its neighbours on to the least of them, until each node's only link leads
+    ``links`` has two columns of ids. Tasks join the links they have by union-find, which ends it
+    once ``max_links`` or fewer are left. While there are more, every node hands its neighbours on to the least of them, until each node's only link leads
     to its component's least node. A node's neighbours are never gathered in one place: only
     their minimum is, and joined back. Each round is written out, which cuts the lineage.
     """
@@ -62,6 +76,10 @@ def components(links: DataFrame) -> DataFrame:
         path = f"{folder}/{turn}"
         current.write.parquet(path)
         current = spark.read.parquet(path)
+        if current.count() <= max_links:
+            _written(current.coalesce(1).mapInArrow(_whole_forest, "u long, v long"), f"{path}-joined")
+            current = spark.read.parquet(f"{path}-joined")
+            return current.selectExpr("u as node", "v as component").union(current.selectExpr("v", "v").distinct())
         if current.join(current.selectExpr("v as u"), "u", "left_semi").isEmpty() and current.groupBy("u").count().where("count > 1").isEmpty():
             return current.selectExpr("u as node", "v as component").union(current.selectExpr("v", "v").distinct())
         both = current.union(current.select("v", "u"))

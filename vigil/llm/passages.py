@@ -31,6 +31,8 @@ FREQUENT = 200
 SHARD_WORDS = 400_000
 """Words in one index, about."""
 
+NULL_ID = -(2**63) + 1
+
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -118,7 +120,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     if not 2 <= window <= 200:
         raise ValueError("window must be 2 to 200 words")
     spark = docs.sparkSession
-    docs = docs.selectExpr("cast(doc_id as long) as doc_id", "text", f"coalesce(cast(doc_id as long), {-2**63 + 1}L) as id", "xxhash64(text) as text_key")
+    docs = docs.selectExpr(f"coalesce(cast(doc_id as long), {NULL_ID}L) as id", "coalesce(text, '') as text", "crc32(coalesce(text, '')) as text_key")
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -165,7 +167,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         for rows in _shards(batches):
             yield _search_shard(rows, window)
 
-    segments = marked.where("marks is not null").select("id", "text_key", "text", "marks").mapInArrow(cut, "key long, words binary, id long, text_key long, start long")
+    # Both uses of the marked documents read the same columns and rows, so Spark shuffles the texts once.
+    segments = marked.select("id", "text_key", "text", "marks").mapInArrow(cut, "key long, words binary, id long, text_key long, start long")
     merged = segments.groupBy("key", "words").agg(F.min(F.struct("id", "text_key", "start")).alias("at"))
     dealt = merged.select("key", "words", "at.*").repartition("key").sortWithinPartitions("key")
     earliest = dealt.mapInArrow(search, "id long, text_key long, run long").groupBy("id", "text_key").agg(F.collect_list("run").alias("earliest"))
@@ -185,12 +188,12 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
             removed = np.concatenate([[0], np.cumsum(covered)])
             removed = removed[words.first[1:]] - removed[words.first[:-1]]
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(words.counts), pa.array(removed), _joined(words, ~covered)], ["doc_id", "n_words", "n_removed", "kept"]
+                [block.column("id"), pa.array(words.counts), pa.array(removed), _joined(words, ~covered)], ["id", "n_words", "n_removed", "kept"]
             )
 
-    return marked.join(earliest, ["id", "text_key"], "left").select("doc_id", "text", "marks", "earliest").mapInArrow(
-        keep, "doc_id long, n_words long, n_removed long, kept string"
-    )
+    found = marked.join(earliest, ["id", "text_key"], "left").select("id", "text", "marks", "earliest")
+    found = found.mapInArrow(keep, "id long, n_words long, n_removed long, kept string")
+    return found.selectExpr(f"nullif(id, {NULL_ID}L) as doc_id", "n_words", "n_removed", "kept")
 
 
 def _joined(words: Words, kept: np.ndarray) -> pa.Array:
