@@ -9,6 +9,8 @@ from vigil.functions.text import strip_spaces
 
 # Text of an integer: optional sign and ASCII digits only.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Text of a decimal number; '12d', 'NaN' and 'Infinity' are none.
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def code_is(c: Column, code: str) -> Column:
@@ -23,3 +25,9 @@ def integer_text_value(c: Column) -> Column:
     """The integer written by a text, else null ('6.0', 'x' and null give null)."""
     text = strip_spaces(c)
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
+
+
+def number_text_value(c: Column) -> Column:
+    """The number written by a text, else null."""
+    text = strip_spaces(c)
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))

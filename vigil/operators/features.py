@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.codes import code_is, integer_text_value
+from vigil.functions.codes import code_is, integer_text_value, number_text_value
 from vigil.functions.text import is_blank, normalize_drug_name, strip_spaces
 from vigil.schemas import DATASET_COLUMNS
 
@@ -79,7 +79,7 @@ def feature_columns(entries: Column) -> list[Column]:
         F.col("patient.reaction"), lambda r: integer_text_value(r["reactionoutcome"])
     )
     return [
-        strip_spaces(F.col("patient.patientonsetage")).try_cast("double").alias("patient_age"),
+        number_text_value(F.col("patient.patientonsetage")).alias("patient_age"),
         F.size(entries).cast("int").alias("nb_drugs"),
         F.coalesce(F.size(F.col("patient.reaction")), F.lit(0)).cast("int").alias("nb_reactions"),
         F.array_max(outcomes).alias("worst_reaction_outcome"),
@@ -111,10 +111,24 @@ def flatten_reports(reports: DataFrame, keep: list[str] | None = None) -> DataFr
     return staged.select(*keep, *feature_columns(F.col("entries")))
 
 
+def copy_order() -> Column:
+    """A hash of all report fields that features and keys read, to order copies fetched at one time.
+
+    Every job that chooses a copy uses this order, so all of them choose the same one.
+    """
+    drug, reaction = F.col("patient.drug"), F.col("patient.reaction")
+    return F.xxhash64(
+        "patient.patientonsetage", "patient.patientsex", reaction["reactionoutcome"],
+        *[drug[name] for name in ("drugcharacterization", "drugadministrationroute", "medicinalproduct")],
+        drug["openfda"],
+        "primarysource.qualification", "occurcountry", "seriousnesshospitalization",
+    )
+
+
 def latest_copy(
     df: DataFrame, key: str | list[str] = "report_id", order: str = "landed_at"
 ) -> DataFrame:
-    """Keep one row per ``key``: the latest ``order``, ties broken by content.
+    """Keep one row per ``key``: the latest ``order``, then the highest ``copy_order`` if there is one.
 
     Report copies repeat a page archived twice; one hash exchange on ``key``
     chooses the copy.  Columns not used downstream are pruned before it.  A
@@ -122,10 +136,11 @@ def latest_copy(
     hash-partitioned by ``page_offset``.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    content = [c for c in df.columns if c not in (*keys, order)]
+    ranks = [F.col("copy_order").desc()] if "copy_order" in df.columns else []
+    content = [c for c in df.columns if c not in (*keys, order, "copy_order")]
     tie = F.xxhash64(*content) if content else F.lit(0)
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last(), tie.desc())
-    return df.withColumn("_copy", F.row_number().over(w)).where("_copy = 1").drop("_copy")
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last(), *ranks, tie.desc())
+    return df.withColumn("_copy", F.row_number().over(w)).where("_copy = 1").drop("_copy", "copy_order")
 
 
 def extract_report_features(reports: DataFrame) -> DataFrame:
@@ -134,14 +149,15 @@ def extract_report_features(reports: DataFrame) -> DataFrame:
     Columns: report_id, the twelve dataset columns (``has_black_box_warning``
     is 0 until enrichment) and ``drug_keys``.
     """
-    flat = flatten_reports(reports, keep=["report_id", "landed_at"])
+    ordered = reports.withColumn("copy_order", copy_order())
+    flat = flatten_reports(ordered, keep=["report_id", "landed_at", "copy_order"])
     return latest_copy(flat).select("report_id", *DATASET_COLUMNS, "drug_keys")
 
 
 def drug_entry_keys(reports: DataFrame) -> DataFrame:
     """One row per drug entry of each distinct report id, with its key."""
-    staged = with_drug_entries(reports.select("report_id", "landed_at", "patient"))
-    one = latest_copy(staged.select("report_id", "landed_at", "entries"))
+    staged = with_drug_entries(reports.select("report_id", "landed_at", copy_order().alias("copy_order"), "patient"))
+    one = latest_copy(staged.select("report_id", "landed_at", "copy_order", "entries"))
     return one.select(
         "report_id", F.posexplode("entries").alias("drug_position", "entry")
     ).select(
@@ -155,8 +171,8 @@ def drug_entry_keys(reports: DataFrame) -> DataFrame:
 
 def report_drug_keys(reports: DataFrame) -> DataFrame:
     """Ordered distinct drug keys of each distinct report id."""
-    staged = with_drug_entries(reports.select("report_id", "landed_at", "patient"))
-    keyed = staged.select("report_id", "landed_at", report_keys(F.col("entries")).alias("drug_keys"))
+    staged = with_drug_entries(reports.select("report_id", "landed_at", copy_order().alias("copy_order"), "patient"))
+    keyed = staged.select("report_id", "landed_at", "copy_order", report_keys(F.col("entries")).alias("drug_keys"))
     return latest_copy(keyed).select(
         "report_id", "drug_keys", F.size("drug_keys").cast("int").alias("nb_keys")
     )

@@ -117,8 +117,8 @@ def range_consistency_checks(dataset: DataFrame) -> DataFrame:
         ("outcome_domain", ~F.col("worst_reaction_outcome").between(1, 6)),
         ("sex_domain", ~F.col("patient_sex").isin("0", "1", "2")),
         ("qualification_domain", ~F.col("reporter_qualification").isin("1", "2", "3", "4", "5")),
-        ("route_format", ~F.col("route_of_admin").rlike("^[0-9]{3}$")),
-        ("country_format", ~F.col("country").rlike("^[A-Z]{2}$")),
+        ("route_format", ~F.col("route_of_admin").rlike(r"^[0-9]{3}\z")),
+        ("country_format", ~F.col("country").rlike(r"^[A-Z]{2}\z")),
     ]
     stats = dataset.agg(
         F.count("*").alias("rows"),

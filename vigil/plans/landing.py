@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import paging as P
-from vigil.operators.features import flatten_reports, latest_copy
+from vigil.operators.features import copy_order, flatten_reports, latest_copy
 from vigil.plans.tables import SourceTables
 from vigil.schemas import DATASET_COLUMNS
 from vigil.session import bounded_broadcast, run_dir
@@ -105,7 +105,7 @@ def merge_archive(spark: SparkSession, reports: DataFrame, files: DataFrame, out
     """
     archive_dir = f"{out_dir}/archive"
     archived = archive_rows(
-        latest_copy(reports.repartition("page_offset"), key=["page_offset", "report_id"]), "archive"
+        latest_copy(reports.withColumn("copy_order", copy_order()).repartition("page_offset"), key=["page_offset", "report_id"]), "archive"
     )
     write_pages(archived, archive_dir)
     landed = _landed_current(spark, files, out_dir)

@@ -1,7 +1,8 @@
 """Streaming jobs over a folder's landed report pages.
 
 The landed-file table is read as a file stream and processed to the end
-(``availableNow``); the returned table is the one the stream keeps.
+(``availableNow``); the returned table is the one the stream keeps. A job given the
+``work_dir`` of an earlier run goes on from there and reads only files that are new.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ def _landed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.table_stream(spark, tables_dir, "report_pages.parquet")
 
 
-def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Raw feature table kept by the resumable stream of landed report files."""
-    work = run_dir(spark, "incremental_ingest")
+    work = work_dir or run_dir(spark, "incremental_ingest")
     query = S.start_incremental_ingest(
         _landed_stream(spark, tables_dir), f"{work}/raw_features", f"{work}/quarantine", f"{work}/checkpoint"
     )
@@ -28,10 +29,10 @@ def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.read_page_table(spark, f"{work}/raw_features", S.RAW_COLUMNS)
 
 
-def streaming_enriched_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_enriched_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Enriched table kept by the stream, which also grows the flag cache."""
     src = SourceTables(spark, tables_dir)
-    work = run_dir(spark, "streaming_enriched_ingest")
+    work = work_dir or run_dir(spark, "streaming_enriched_ingest")
     query = S.start_enriched_ingest(
         _landed_stream(spark, tables_dir), src.label_pages(), src.flag_cache(), work
     )
@@ -39,9 +40,9 @@ def streaming_enriched_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     return S.read_page_table(spark, f"{work}/enriched", ["report_id", *DATASET_COLUMNS])
 
 
-def streaming_class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_class_distribution(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Current reports per target class over the stream of landed report files."""
-    work = run_dir(spark, "streaming_class_distribution")
+    work = work_dir or run_dir(spark, "streaming_class_distribution")
     query = S.start_class_counts(_landed_stream(spark, tables_dir), work)
     query.awaitTermination()
     return S.current_class_counts(spark, f"{work}/class_log")

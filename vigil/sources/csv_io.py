@@ -2,6 +2,7 @@
 
 Files carry a header and no index column; a null is an empty field and an
 empty string is written quoted, so the two stay distinct on the way back.
+Spaces at a value's edges, line breaks, quotes and backslashes come back as they were.
 Codes stay text, so '048' keeps its zeros and the country 'NA' is not null.
 """
 
@@ -18,7 +19,14 @@ _NULL_MARKER = "\u0000"
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header (one folder of part files)."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .csv(path)
+    )
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -31,6 +39,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
         .option("header", True)
         .option("nullValue", _NULL_MARKER)
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
+        .option("escape", '"')
         .csv(path)
     )
 

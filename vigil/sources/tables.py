@@ -21,7 +21,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     fails at once instead of reading as null.
     """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    reader = spark.read
-    if name in TABLE_DDL:
-        reader = reader.schema(TABLE_DDL[name])
-    return reader.parquet(path)
+    found = spark.read.parquet(path)
+    if name not in TABLE_DDL:
+        return found
+    expected = spark.read.schema(TABLE_DDL[name]).parquet(path)
+    missing = sorted(set(expected.columns) - set(found.columns))
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return expected

@@ -49,7 +49,13 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def table_stream(
     spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int = 1
 ) -> DataFrame:
-    """Stream landed-file rows stored as Parquet files of ``folder`` matching ``file_glob``."""
+    """Stream landed-file rows stored as Parquet files of ``folder`` matching ``file_glob``.
+
+    A table that is itself a folder of part files is streamed from that folder.
+    """
+    table = f"{folder.rstrip('/')}/{file_glob}"
+    if "*" not in file_glob and not any(f.endswith(f"/{file_glob}") for f in spark.read.schema(LANDED_FILES_DDL).parquet(table).inputFiles()):
+        folder, file_glob = table, "*"
     return (
         spark.readStream.schema(LANDED_FILES_DDL)
         .option("maxFilesPerTrigger", max_files_per_trigger)
