@@ -23,6 +23,8 @@ from vigil.session import run_dir
 BLOCK_TEXTS = 64
 BLOCK_SHINGLES = 1_000_000
 """Texts, and shingles, in half a block of a family, about."""
+FILTER_WORDS = 1 << 19
+"""Rows of 64 bits in the table that tells which texts to compare."""
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,6 +49,19 @@ def _shared_counts(hashes: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray
     return shared
 
 
+def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose id is in ``wanted``, and a few others.
+
+    Ids are hashed to the bits of a table with at most ``FILTER_WORDS`` rows, which is broadcast.
+    So most texts that nothing asks for are dropped where they are read, before any shuffle.
+    """
+    place = f"pmod(xxhash64(doc_id), {64 * FILTER_WORDS})"
+    word, bit = f"{place} div 64 as word", f"int({place} % 64)"
+    bits = wanted.selectExpr(word, f"shiftleft(1L, {bit}) as bit").groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    marked = docs.selectExpr("*", word).join(F.broadcast(bits), "word")
+    return marked.where(f"shiftrightunsigned(bits, {bit}) & 1 = 1").select(docs.columns)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -96,7 +111,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             rows, heads = forest(100 * both >= percent * (counts[:, None] + counts - both))
             yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(ids[heads])], ["a", "b"])
 
-    texts = docs.join(families, "doc_id")
+    texts = _likely(docs, families).join(families, "doc_id")
     links = in_blocks(texts, "family", "doc_id", chunks).mapInArrow(compare, "a long, b long")
     groups = components(links).withColumnsRenamed({"node": "head"})
     heads = classes.select(*same, "head").join(groups, "head", "left").select(*same, F.coalesce("component", "head").alias("component"))
