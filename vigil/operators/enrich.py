@@ -93,9 +93,8 @@ def cache_label_conflicts(
         "drug_key", "cached_flag", F.coalesce("warning", F.lit(0)).cast("int").alias("label_flag")
     )
     conflicts = decided.where(F.col("cached_flag") != F.col("label_flag"))
-    carried = index.join(conflicts.select("drug_key"), on="drug_key", how="left_semi").groupBy(
-        "drug_key"
-    ).agg(F.count("*").alias("reports"))
+    # Counted before the join, so a frequent key is one row there.
+    carried = index.groupBy("drug_key").agg(F.count("*").alias("reports"))
     return conflicts.join(carried, on="drug_key", how="left").select(
         "drug_key",
         F.col("cached_flag").cast("int").alias("cached_flag"),

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.operators.ranking import running_totals
+from vigil.schemas import PAGE_SIZE
 
 
 def page_sizes(archive: DataFrame) -> DataFrame:
@@ -64,3 +65,36 @@ def overlapping_pages(archive: DataFrame, landed: DataFrame, landed_sizes: DataF
         F.coalesce("common_reports", F.lit(0)).cast("bigint").alias("common_reports"),
         F.col("mode.shift").alias("shift"),
     )
+
+
+def missing_page_ranges(held: DataFrame, failed: DataFrame, page_size: int = PAGE_SIZE, block_pages: int = 100_000) -> DataFrame:
+    """Unbroken runs of page offsets that nothing holds, up to the greatest held one.
+
+    ``held`` and ``failed`` have ``page_offset``: offsets with a page, and those of files that could
+    not be read. Columns: first_offset, last_offset, pages, failed_files (files within the run).
+    Offsets are ordered within blocks of ``block_pages`` pages, and each block takes over the last
+    held offset before it.
+    """
+    end = held.agg(F.expr(f"(max(page_offset) div {page_size} + 1) * {page_size}").alias("page_offset"))
+    whole = held.select("page_offset").where(f"page_offset >= 0 and page_offset % {page_size} = 0").distinct()
+    marks = whole.union(end.where("page_offset > 0")).select("page_offset", F.col("page_offset").alias("held"))
+    marks = marks.union(failed.select("page_offset", F.lit(None).cast("bigint")))
+    marks = marks.withColumn("block", F.expr(f"page_offset div {page_size * block_pages}"))
+
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = marks.groupBy("block").agg(F.max("held").alias("last"))  # one row for many pages
+    blocks = blocks.select("block", F.max("last").over(earlier.orderBy("block")).alias("carried"))
+    before = F.max("held").over(earlier.partitionBy("block").orderBy("page_offset"))
+    placed = marks.withColumn("before", before).join(F.broadcast(blocks), "block")
+    placed = placed.select("page_offset", "held", F.coalesce("before", "carried", F.lit(-page_size)).alias("before"))
+
+    gaps = placed.where(F.col("held") - F.col("before") > page_size).select(
+        "before", (F.col("before") + page_size).alias("first_offset"), (F.col("held") - page_size).alias("last_offset")
+    )
+    inside = placed.where("held is null").select("before", "page_offset").join(gaps, "before")
+    files = inside.where("page_offset between first_offset and last_offset").groupBy("before").agg(F.count("*").alias("files"))
+    return gaps.join(files, "before", "left").select(
+        "first_offset", "last_offset",
+        F.expr(f"(last_offset - first_offset) div {page_size} + 1").alias("pages"),
+        F.coalesce("files", F.lit(0)).cast("bigint").alias("failed_files"),
+    )
