@@ -194,5 +194,5 @@ def read_token_shards(manifest: DataFrame) -> DataFrame:
                 types = [pa.int64(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], ["doc_id", "start", "ids"])
 
-    spread = manifest.select("path", "ids_before").repartition("path")
+    spread = manifest.select("path", "ids_before").repartition(max(1, manifest.count()))  # a task for each shard
     return spread.mapInArrow(read, "doc_id long, start long, ids binary")
