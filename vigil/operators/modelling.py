@@ -106,10 +106,12 @@ def classifier_pipeline(weight_col: str = "_weight") -> Pipeline:
     """Median imputation, one-hot categories and a weighted logistic regression."""
     numeric_in = [f"_num_{c}" for c in NUMERIC_COLUMNS]
     numeric_out = [f"_imp_{c}" for c in NUMERIC_COLUMNS]
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"_idx_{c}", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in TEXT_CATEGORIES
-    ]
+    indexer = StringIndexer(
+        inputCols=TEXT_CATEGORIES,
+        outputCols=[f"_idx_{c}" for c in TEXT_CATEGORIES],
+        handleInvalid="keep",
+        stringOrderType="alphabetAsc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"_idx_{c}" for c in TEXT_CATEGORIES],
         outputCols=[f"_oh_{c}" for c in TEXT_CATEGORIES],
@@ -125,7 +127,7 @@ def classifier_pipeline(weight_col: str = "_weight") -> Pipeline:
         featuresCol="_features", labelCol="_label", weightCol=weight_col,
         maxIter=50, regParam=0.001, standardization=True,
     )
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, model])
+    return Pipeline(stages=[indexer, encoder, imputer, assembler, model])
 
 
 def model_inputs(dataset: DataFrame, target: str = TARGET_COLUMN) -> DataFrame:

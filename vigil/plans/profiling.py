@@ -1,7 +1,8 @@
 """Profiling and quality jobs over the final dataset.
 
-Each job runs the enrichment over a folder's tables and profiles the
-twelve dataset columns (report_id left out).
+Each job profiles the twelve dataset columns (report_id left out) over a folder's tables.
+Jobs whose result depends on the values of the boxed-warning flag run the enrichment first;
+the others read the feature rows, which equal the final dataset but for that flag.
 """
 
 from __future__ import annotations
@@ -10,20 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigil.operators import profile as PR
 from vigil.operators import quality as Q
+from vigil.operators.features import extract_report_features
 from vigil.plans.dataset import enrich_boxed_warning, final_dataset
+from vigil.plans.tables import SourceTables
 from vigil.schemas import CATEGORICAL_COLUMNS, DATASET_COLUMNS, DEFAULT_ROLES, NUMERIC_COLUMNS, TARGET_COLUMN
 
 DESCRIBED_CATEGORIES = CATEGORICAL_COLUMNS + [TARGET_COLUMN]
 
 
+def _unflagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve dataset columns with a boxed-warning flag of 0 everywhere; writes no table."""
+    return extract_report_features(SourceTables(spark, tables_dir).reports()).select(*DATASET_COLUMNS)
+
+
 def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and share of each target class and the minority-share test."""
-    return PR.class_distribution(final_dataset(spark, tables_dir))
+    return PR.class_distribution(_unflagged(spark, tables_dir))
 
 
 def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null count and percentage of every dataset column."""
-    return PR.missing_value_profile(final_dataset(spark, tables_dir), DATASET_COLUMNS)
+    return PR.missing_value_profile(_unflagged(spark, tables_dir), DATASET_COLUMNS)
 
 
 def columns_with_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +41,7 @@ def columns_with_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary statistics of the numeric features."""
-    return PR.describe_numeric(final_dataset(spark, tables_dir), NUMERIC_COLUMNS)
+    return PR.describe_numeric(_unflagged(spark, tables_dir), NUMERIC_COLUMNS)
 
 
 def describe_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +76,7 @@ def duplicate_feature_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def constraint_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First fitness gate for classification."""
-    return Q.constraint_checks(final_dataset(spark, tables_dir), DEFAULT_ROLES)
+    return Q.constraint_checks(_unflagged(spark, tables_dir), DEFAULT_ROLES)
 
 
 def readiness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +91,7 @@ def range_consistency_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_numeric_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles of the numeric features."""
-    return PR.approx_numeric_quartiles(final_dataset(spark, tables_dir), NUMERIC_COLUMNS)
+    return PR.approx_numeric_quartiles(_unflagged(spark, tables_dir), NUMERIC_COLUMNS)
 
 
 def hospitalization_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,9 +113,9 @@ def collection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Role and type of every dataset column."""
-    return PR.column_roles(enrich_boxed_warning(spark, tables_dir), DEFAULT_ROLES)
+    return PR.column_roles(_unflagged(spark, tables_dir), DEFAULT_ROLES)
 
 
 def schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type and non-null count per dataset column, with the row count."""
-    return PR.schema_profile(enrich_boxed_warning(spark, tables_dir))
+    return PR.schema_profile(_unflagged(spark, tables_dir))
