@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 """Texts are handled in blocks of about this many bytes; one longer text is a block."""
 
 _BASE = 0x9E3779B97F4A7C17
@@ -149,3 +149,4 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa
             to = max(at + 1, int(np.searchsorted(ends, ends[at] + BLOCK_BYTES, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()  # an idle worker would hold on to it
