@@ -5,13 +5,16 @@ any long run of key characters is a candidate. Its encoding is inferred from its
 and it must look random there: its character counts must fit a uniform alphabet (chi-squared,
 and the share of digits), its characters must cross the alphabet's middle as often as chance has it (runs), and
 neighbours must not go together (serial correlation). Written words fail such tests, but short
-ones may pass by luck. So each candidate also gets the probability that a written word of its
-length looks as uniform, and the accepted ones of each length class keep the expected share of
-false discoveries below a limit, over all texts (Benjamini and Hochberg's procedure).
+ones may pass by luck. So each candidate is also weighed against written words, names and paths:
+how much likelier are its letter pairs, digits and changes of case in a random string? Words reach
+a ratio of r at most once in r times, and the accepted ones of each length class keep the expected
+share of false discoveries below a limit, over all texts (Benjamini and Hochberg's procedure).
 """
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +27,6 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}+"
 
 FALSE_DISCOVERIES = 0.01
 """Largest expected share of written words among the random strings reported."""
-WRITTEN_COINCIDENCE = 0.065
-"""Chance that two letters of written words are the same."""
-WRITTEN_IN_HEX = 0.32
-"""Share of the letters of written words that are a to f."""
 MAX_Z = 3.3
 """A test rejects randomness beyond this many standard deviations (about 1 in 1000)."""
 
@@ -43,6 +42,38 @@ ALPHABETS = {
 }
 """Pattern and alphabet of each encoding, the narrowest first."""
 
+KEY_CHARACTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-"
+LETTER_PAIRS = """
+    55548756575353669343667767 38682998379398579457399959 39693993365599299573589976 39852899288686399667488978
+    57446667575453867234768587 59984588189579298475499979 49682755396684579546399979 29971999377677489584679989
+    55454558675353468444759886 29962889497595399947478997 28883998494596399544478989 38852778387377479854478967
+    25982989399657449847598988 48533738487775469843458967 76546758686532649344465987 39682887599389359364499967
+    98969999999999999999099999 37652858376646379644578967 49583756386577449842488967 38772793398887469354587867
+    55564658575433659343778885 29891999399896499778799989 29883994296795389569796947 49594758399948739981899689
+    36475676565554349453785978 36762959397744489786595934
+""".split()
+"""Bits of surprise at each letter (a to z) after each letter, counted in program messages of 14 languages."""
+KIND_CHANGES = {
+    "lower": {"lower": 0.85, "upper": 0.03, "digit": 0.02, "sign": 0.10},
+    "upper": {"lower": 0.35, "upper": 0.52, "digit": 0.05, "sign": 0.08},
+    "digit": {"lower": 0.15, "upper": 0.10, "digit": 0.65, "sign": 0.10},
+    "sign": {"lower": 0.65, "upper": 0.15, "digit": 0.15, "sign": 0.05},
+}
+"""How often each kind of character follows another in words, names and paths, rounded."""
+
+
+def _surprise(before: str, after: str) -> float:
+    """Bits of surprise at a character after another in what people write."""
+    one, two = ("lower" if c.islower() else "upper" if c.isupper() else "digit" if c.isdigit() else "sign" for c in (before, after))
+    if before.isalpha() and after.isalpha():
+        letter = float(LETTER_PAIRS[ord(before.lower()) - ord("a")][ord(after.lower()) - ord("a")])
+    else:
+        letter = log2({"lower": 26, "upper": 26, "digit": 10, "sign": 4}[two])
+    return letter - log2(KIND_CHANGES[one][two])
+
+
+SURPRISES = ",".join(f"{_surprise(a, b):.2f}" for a in KEY_CHARACTERS for b in KEY_CHARACTERS)
+
 # The places of matches, from the matches and the text between them.
 _PLACES = """aggregate(
     sequence(1, size({name})),
@@ -67,7 +98,10 @@ def _matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
 
 
 def _tested() -> str:
-    """SQL for a candidate's tests: its length class and log10 evidence against being written."""
+    """SQL for a candidate's tests: its length class, whether it looks random, and its evidence.
+
+    Evidence is ten times the log10 of how much likelier the string is as a random one.
+    """
     alphabet = "case " + " ".join(f"when found rlike '{p}' then '{a}'" for p, a in ALPHABETS.items()) + " end"
     return f"""transform(transform(transform(candidates, c -> named_struct(
         'start', c.start, 'end', c.`end`, 'found', c.found, 'n', double(char_length(c.found)), 'alphabet', {alphabet.replace("found", "c.found")}
@@ -76,7 +110,8 @@ def _tested() -> str:
         'chi2', char_length(c.alphabet) / c.n * aggregate(split(c.alphabet, ''), 0D, (s, x) ->
             s + if(x = '', 0D, power(c.n - char_length(replace(c.found, x, '')), 2))) - c.n,
         'others', char_length(translate(c.found, '0123456789', '')),
-        'places', transform(filter(split(c.found, ''), x -> x != ''), x -> double(instr(c.alphabet, x)) - (char_length(c.alphabet) + 1) / 2)
+        'places', transform(filter(split(c.found, ''), x -> x != ''), x -> double(instr(c.alphabet, x)) - (char_length(c.alphabet) + 1) / 2),
+        'keys', transform(filter(split(c.found, ''), x -> x != ''), x -> instr('{KEY_CHARACTERS}', x) - 1)
     )), c -> named_struct(
         'start', c.start, 'end', c.`end`, 'size', least(int(log2(c.n) * 2), 24),
         'random',
@@ -86,9 +121,8 @@ def _tested() -> str:
                 < {MAX_Z} * sqrt(c.n - 1) / 2
             and abs(aggregate(sequence(1, int(c.n) - 1), 0D, (s, i) -> s + c.places[i] * c.places[i - 1]))
                 < {MAX_Z} * sqrt(c.n - 1) * (c.a * c.a - 1) / 12,
-        'evidence', int(floor(if(c.a = 16, -10 * log10({WRITTEN_IN_HEX}) * c.n, 0D) + 10 / ln(10D) / 2 * power(greatest(0D,
-            ((c.a - 1) + (c.n - 1) * (c.a * {WRITTEN_COINCIDENCE} - 1) - c.chi2)
-            / sqrt(2 * (c.a - 1) * greatest(1D, c.a * {WRITTEN_COINCIDENCE}))), 2)))
+        'evidence', int(floor(10 * log10(2D) * aggregate(sequence(1, int(c.n) - 1), 0D, (s, i) ->
+            s + cast(split('{SURPRISES}', ',') as array<double>)[c.keys[i - 1] * {len(KEY_CHARACTERS)} + c.keys[i]] - log2(c.a))))
     ))"""
 
 
