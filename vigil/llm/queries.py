@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import bpe, near_duplicates, packing, passages, quality, secrets, token_counts, token_files, vectors
+from vigil.llm import bpe, languages, near_duplicates, packing, passages, quality, secrets, token_counts, token_files, vectors
 from vigil.session import run_dir
 
 
@@ -82,3 +82,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embeddings with a cosine of at least 0.9, counted and grouped."""
     return vectors.similar_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learned from three quarters of those that have one."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+    found = languages.identify(docs, languages.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
