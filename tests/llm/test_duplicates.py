@@ -78,6 +78,23 @@ def test_similar_vectors_match_brute_force(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(9001, 9006))
 
 
+def test_equal_and_unusable_vectors(spark):
+    rng = np.random.default_rng(8)
+    rows = [[0.0, 0.0, 0.0]] * 2000 + [[1.0, 0.1, 0.0]] * 700 + [[1.0, 0.0, 0.0]] * 3 + [[0.0, 0.0, 1.0], [float("inf"), 0.0, 0.0]]
+    rows = [rows[i] for i in rng.permutation(len(rows))]
+    unit = np.array([r if np.isfinite(r).all() and any(r) else [0.0] * 3 for r in rows])
+    unit = unit / np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), 1e-9)
+    linked = (unit @ unit.T >= 0.9) & ~np.eye(len(rows), dtype=bool)
+    first = np.where(linked.any(axis=1), np.minimum(linked.argmax(axis=1), np.arange(len(rows))), np.arange(len(rows)))
+    found = vectors.similar_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        i = r["vec_id"]
+        assert (r["n_links"], r["component_id"], r["kept"]) == (linked[i].sum(), first[i], first[i] == i)
+    none = spark.createDataFrame([(i, [0.0]) for i in range(50)], "vec_id long, embedding array<double>")
+    assert {(r["n_links"], r["kept"]) for r in vectors.similar_vectors(none).collect()} == {(0, True)}
+
+
 @pytest.mark.parametrize("max_links", [0, 1000])
 def test_components_by_rounds_and_at_once(spark, max_links):
     links = [(i, i + 1) for i in range(10, 30)] + [(50, 3), (3, 49), (7, 7)]

@@ -4,7 +4,8 @@ Each vector is described by the order of the reference points (pivots) nearest t
 inverted list for every two pivots holds the vectors that have both among their nearest, so
 two vectors are candidates if they share two pivots or more. Candidates are verified by
 their cosine. A pair that meets in several lists counts in the one of its two lowest shared
-pivots. Pivots are more for more vectors, which keeps lists short.
+pivots. Pivots are more for more vectors, which keeps lists short. Equal vectors are searched
+as one, which counts as many times as there are.
 """
 
 from __future__ import annotations
@@ -48,13 +49,20 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """
     spark, folder = vectors.sparkSession, run_dir(vectors.sparkSession, "similar-vectors")
     vectors = vectors.selectExpr("cast(vec_id as long) as vec_id", "cast(embedding as array<double>) as embedding")
-    sized = vectors.where("vec_id is not null and size(embedding) > 0")
+    finite = "forall(embedding, x -> x is not null and abs(x) < double('infinity')) and exists(embedding, x -> x != 0)"
+    sized = vectors.where(f"vec_id is not null and size(embedding) > 0 and {finite}")
     sizes = sized.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if not sizes:
         return vectors.selectExpr("vec_id", "0L as n_links", "vec_id as component_id", "true as kept")
     size = sizes["size"]
     wanted = min(MAX_PIVOTS, max(32, 1 << int(np.ceil(np.log2(sizes["count"]) / 2))))
-    sample = sized.where(F.size("embedding") == size).orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted)
+    same = ["equal1", "equal2"]
+    keys = [F.xxhash64("embedding").alias("equal1"), F.xxhash64(F.lit(1), "embedding").alias("equal2")]
+    members = sized.where(F.size("embedding") == size).select("vec_id", "embedding", *keys)
+    classes = members.groupBy(*same).agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.min_by("embedding", "vec_id").alias("embedding"))
+    classes.write.parquet(f"{folder}/classes")
+    classes = spark.read.parquet(f"{folder}/classes")
+    sample = classes.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted)
     points, _ = _unit(pa.RecordBatch.from_pylist([{"embedding": r["embedding"]} for r in sample.collect()]), size)
     pivots = spark.sparkContext.broadcast(np.unique(points, axis=0))
     near = min(NEAREST, len(pivots.value))
@@ -74,13 +82,13 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
                 raw = [pa.array([r.tobytes() for r in x], pa.binary()) for x in (values, order.astype(np.int32))]
                 offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * len(pairs))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("vec_id").take(pa.array(rows)), *raw, pa.ListArray.from_arrays(offsets, pa.array(lists.ravel()))],
-                    ["vec_id", "unit", "nearest", "lists"],
+                    [*(part.column(c).take(pa.array(rows)) for c in ("vec_id", "copies")), *raw, pa.ListArray.from_arrays(offsets, pa.array(lists.ravel()))],
+                    ["vec_id", "copies", "unit", "nearest", "lists"],
                 )
 
-    sized.mapInArrow(describe, "vec_id long, unit binary, nearest binary, lists array<long>").write.parquet(f"{folder}/described")
+    classes.mapInArrow(describe, "vec_id long, copies long, unit binary, nearest binary, lists array<long>").write.parquet(f"{folder}/described")
     described = spark.read.parquet(f"{folder}/described")
-    listed = described.select("vec_id", "unit", "nearest", F.explode("lists").alias("list"))
+    listed = described.select("vec_id", "copies", "unit", "nearest", F.explode("lists").alias("list"))
     counts = described.select(F.explode("lists").alias("list")).groupBy("list").count().where("count > 1")
     chunks = counts.select("list", F.ceil(F.col("count") / BLOCK_VECTORS).alias("chunks"))
 
@@ -103,7 +111,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
             if low != high:
                 chunk = np.asarray(block.column("chunk"))
                 linked &= chunk[:, None] != chunk
-            links = linked.sum(axis=1)
+            links = linked @ np.asarray(block.column("copies"))
             rows, heads = forest(linked)
             first = np.arange(len(ids))
             first[rows] = heads
@@ -115,6 +123,9 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     links = spark.read.parquet(f"{folder}/links")
     groups = components(links.select("vec_id", "first")).withColumnRenamed("node", "vec_id")
     counted = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    found = vectors.select("vec_id").join(counted, "vec_id", "left").join(groups, "vec_id", "left")
-    component = F.coalesce("component", "vec_id")
+    heads = classes.select(*same, "vec_id", "copies").join(counted, "vec_id", "left").join(groups, "vec_id", "left")
+    heads = heads.select(*same, F.coalesce("component", "vec_id").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    usable = F.expr(f"vec_id is not null and {finite} and size(embedding) = {size}")
+    found = vectors.select("vec_id", *[F.when(usable, k).alias(n) for k, n in zip(keys, same)]).join(heads, same, "left")
+    component = F.when(F.col("vec_id").isNotNull(), F.coalesce("component", "vec_id"))
     return found.select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
