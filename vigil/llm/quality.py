@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,15 +103,30 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, pas
     return np.frombuffer(model[0]["weights"], "<f4") if model else np.zeros(SLOTS + 1, np.float32)
 
 
+def _scores(texts: pa.Array, weights: np.ndarray) -> pa.Array:
+    slots, values, first = features(texts)
+    sums = np.concatenate([[0.0], np.cumsum(weights[slots].astype(np.float64) * values)])
+    margins = sums[first[1:]] - sums[first[:-1]] + weights[-1]
+    return pa.array(1 / (1 + np.exp(-margins)))
+
+
+def keep(docs: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+    """The rows whose text scores ``least`` or more, with all their columns; texts are neither joined nor shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            yield block.filter(pc.greater_equal(_scores(block.column("text"), shared.value), least))
+
+    return docs.mapInArrow(apply, docs.schema)
+
+
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``doc_id`` and ``score`` of every whole text; a null text is scored as an empty one."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            slots, values, first = features(block.column("text"))
-            sums = np.concatenate([[0.0], np.cumsum(shared.value[slots].astype(np.float64) * values)])
-            margins = sums[first[1:]] - sums[first[:-1]] + shared.value[-1]
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(1 / (1 + np.exp(-margins)))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), _scores(block.column("text"), shared.value)], ["doc_id", "score"])
 
     return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(apply, "doc_id long, score double")

@@ -23,7 +23,9 @@ from vigil.session import run_dir
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}+"
 HEX = r"[0-9a-f]{16,}+"
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}+"
+CANDIDATE = r"[A-Za-z0-9+/_-]{%d,}+"
+LEAST_RANDOM = 20
+"""Characters of the shortest string that is tested for randomness; shorter ones say too little."""
 
 FALSE_DISCOVERIES = 0.01
 """Largest expected share of written words among the random strings reported."""
@@ -74,17 +76,22 @@ def _surprise(before: str, after: str) -> float:
 
 SURPRISES = ",".join(f"{_surprise(a, b):.2f}" for a in KEY_CHARACTERS for b in KEY_CHARACTERS)
 
-# The places of matches, from the matches and the text between them.
-_PLACES = """aggregate(
-    sequence(1, size({name})),
-    struct(0 as at, cast(array() as array<struct<start:int,`end`:int,found:string>>) as spans),
-    (done, i) -> struct(
-        done.at + char_length({name}_between[i - 1]) + char_length({name}[i - 1]) as at,
-        concat(done.spans, array(struct(
-            done.at + char_length({name}_between[i - 1]) as start,
-            done.at + char_length({name}_between[i - 1]) + char_length({name}[i - 1]) as `end`,
-            {name}[i - 1] as found))) as spans)
-).spans"""
+# The places of matches, from the matches and the text between them. Adding to an array copies it, so
+# matches are taken in runs of 64, which keeps the arrays short.
+_PLACES = """flatten(aggregate(
+    sequence(1, size({name}), 64),
+    struct(0 as at, cast(array() as array<array<struct<start:int,`end`:int,found:string>>>) as runs),
+    (before, first) -> aggregate(
+        sequence(first, least(first + 63, size({name}))),
+        struct(before.at as at, cast(array() as array<struct<start:int,`end`:int,found:string>>) as spans),
+        (done, i) -> struct(
+            done.at + char_length({name}_between[i - 1]) + char_length({name}[i - 1]) as at,
+            concat(done.spans, array(struct(
+                done.at + char_length({name}_between[i - 1]) as start,
+                done.at + char_length({name}_between[i - 1]) + char_length({name}[i - 1]) as `end`,
+                {name}[i - 1] as found))) as spans),
+        done -> struct(done.at as at, concat(before.runs, array(done.spans)) as runs))
+).runs)"""
 
 
 def _matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
@@ -126,8 +133,8 @@ def _tested() -> str:
     ))"""
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """All secrets of each whole text.
+def find_secrets(docs: DataFrame, least_random: int = LEAST_RANDOM) -> DataFrame:
+    """All secrets of each whole text; strings without a pattern count from ``least_random`` characters.
 
     Returns ``doc_id`` and ``spans``, an array of ``start``, ``kind`` (0 assign, 1 access, 2 hex,
     3 random) and ``end`` in start order; positions count characters and ends are exclusive. A
@@ -140,7 +147,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.selectExpr("cast(doc_id as long) as doc_id", "coalesce(text, '') as text")
-    found = _matches(docs, {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "candidates": CANDIDATE})
+    found = _matches(docs, {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "candidates": CANDIDATE % least_random})
     assigned = F.filter("assign", lambda m: F.char_length(F.regexp_extract(m["found"], ASSIGN, 2)) >= 12)
     found = found.withColumn("assign", assigned)
     known = F.expr("concat(" + ", ".join(
@@ -157,8 +164,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     passing = F.pow(F.lit(10.0), -F.col("evidence") / 10) <= FALSE_DISCOVERIES * F.sum("count").over(stronger) / share
     limits = strength.withColumn("passes", passing & (F.col("evidence") > 0)).where("passes").groupBy("size").agg(F.min("evidence").alias("least"))
     limits = limits.agg(F.map_from_entries(F.collect_list(F.struct("size", "least"))).alias("limits"))
-    random = F.expr("""transform(filter(tested, t -> t.random and t.evidence >= coalesce(limits[t.size], 1000000)
-        and not exists(known, k -> k.start <= t.start and t.`end` <= k.`end`)), t -> struct(t.start as start, 3 as kind, t.`end` as `end`))""")
+    # Digests and access keys can only be equal to a random string; an assignment can hold one. Spans are
+    # compared as numbers, which array_except looks up by hash.
+    random = F.expr("""filter(transform(array_except(
+        transform(filter(tested, t -> t.random and t.evidence >= coalesce(limits[t.size], 1000000)), t -> shiftleft(bigint(t.start), 32) + t.`end`),
+        transform(known, k -> shiftleft(bigint(k.start), 32) + k.`end`)
+    ), t -> struct(int(shiftright(t, 32)) as start, 3 as kind, int(t & 4294967295) as `end`)),
+        t -> not exists(assigned, k -> k.start <= t.start and t.`end` <= k.`end`))""")
+    staged = staged.withColumn("assigned", F.expr("filter(known, k -> k.kind = 0)"))
     return staged.join(F.broadcast(limits)).select("doc_id", F.array_sort(F.concat("known", random)).alias("spans"))
 
 
@@ -169,11 +182,21 @@ def spans_text(spans: str) -> str:
 
 def redact(docs: DataFrame, spans: DataFrame, mark: str = "[secret]") -> DataFrame:
     """Replace every span of ``find_secrets`` in the texts; overlapping spans become one mark."""
-    kept = """aggregate(spans, struct(0 as at, cast(array() as array<string>) as parts), (done, s) -> struct(
-        greatest(done.at, s.`end`) as at,
-        if(s.`end` <= done.at, done.parts, concat(done.parts, array(
-            if(s.start < done.at, '', concat(substring(text, done.at + 1, s.start - done.at), '{mark}'))))) as parts),
-        done -> concat(array_join(done.parts, ''), substring(text, done.at + 1)))""".format(mark=mark.replace("'", "\\'"))
-    joined = docs.join(spans.select("doc_id", "spans").where("size(spans) > 0").dropDuplicates(["doc_id"]), "doc_id", "left")
-    text = F.when(F.col("spans").isNotNull(), F.expr(kept)).otherwise(F.col("text"))
+    # Finding a place in a text counts its characters from the start, so each run of spans has its own part of the text.
+    kept = """aggregate(
+        sequence(1, size(_spans), 64), struct(0 as at, cast(array() as array<string>) as runs),
+        (before, first) -> aggregate(
+            slice(_spans, first, 64),
+            struct(before.at as at, cast(array() as array<string>) as parts,
+                before.at as base, substring(text, before.at + 1, _spans[least(first + 63, size(_spans)) - 1].start - before.at) as part),
+            (done, s) -> struct(
+                greatest(done.at, s.`end`) as at,
+                if(s.`end` <= done.at, done.parts, concat(done.parts, array(
+                    if(s.start < done.at, '', concat(substring(done.part, done.at - done.base + 1, s.start - done.at), '{mark}'))))) as parts,
+                done.base as base, done.part as part),
+            done -> struct(done.at as at, concat(before.runs, array(array_join(done.parts, ''))) as runs)),
+        done -> concat(array_join(done.runs, ''), substring(text, done.at + 1)))""".format(mark=mark.replace("'", "\\'"))
+    found = spans.where("size(spans) > 0").dropDuplicates(["doc_id"]).select("doc_id", F.col("spans").alias("_spans"))
+    joined = docs.join(found, "doc_id", "left")
+    text = F.when(F.col("_spans").isNotNull(), F.expr(kept)).otherwise(F.col("text"))
     return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns])
