@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.pretokens import LETTER, character_classes
@@ -21,7 +21,8 @@ from vigil.llm.words import blocks, mix
 
 SLOTS = 1 << 16
 TRAINING_ROWS = 5_000
-"""Documents of each language that training reads at most; they are chosen by a hash of their id."""
+"""About how many documents of each language training reads; they are chosen by a hash of their id."""
+SHARES = 1 << 30
 SMOOTHING = 0.1
 UNDETERMINED = "und"
 
@@ -58,7 +59,7 @@ class Model:
 def train(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
     """Learn from the documents that have a ``doc_id``, a ``text`` and a ``lang``.
 
-    Every language's share is counted over all of them, its n-grams over ``max_rows`` or fewer.
+    Every language's share is counted over all of them, its n-grams over about ``max_rows``.
     There should be few languages: the model holds ``SLOTS`` numbers for each.
     """
     known = docs.selectExpr("cast(doc_id as long) as doc_id", "text", "lang").where("doc_id is not null and text is not null and lang is not null")
@@ -66,9 +67,8 @@ def train(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
     if not counts:
         return Model([], np.zeros(0), np.zeros((0, SLOTS), np.float32))
     languages = sorted(counts)
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("_row", F.row_number().over(by_hash)).where(F.col("_row") <= max_rows)
-    chosen = chosen.select("doc_id", "lang").distinct()
+    limits = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(SHARES, -(-SHARES * max_rows // counts[lang])))])
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)) < limits[F.col("lang")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(languages), SLOTS), dtype=np.int64)
@@ -79,7 +79,7 @@ def train(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
         at, slots = np.nonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(slots), pa.array(sums[at, slots])], ["at", "slot", "n"])
 
-    found = known.join(F.broadcast(chosen), ["doc_id", "lang"]).mapInArrow(count, "at long, slot long, n long")
+    found = chosen.mapInArrow(count, "at long, slot long, n long")
     totals = found.groupBy("at", "slot").agg(F.sum("n").alias("n")).toArrow()
     grams = np.full((len(languages), SLOTS), SMOOTHING)
     grams[np.asarray(totals["at"]), np.asarray(totals["slot"])] += np.asarray(totals["n"])
