@@ -40,3 +40,16 @@ def test_secrets_are_masked_row_by_row(spark):
     rows = [(1, "password=hunter2hunter2 is old"), (1, "nothing to hide in these words"), (None, "so token=abcdefabcdef12"), (None, "plain")]
     expected = [(0, "plain"), (0, "so [secret]"), (1, "[secret] is old"), (1, "nothing to hide in these words")]
     assert texts_after(spark, corpus_pipeline.redact_secrets, rows) == expected
+
+
+def test_all_stages_over_a_folder(spark, small_tables):
+    given = spark.read.parquet(f"{small_tables}/documents.parquet")
+    assert [name for name, _ in corpus_pipeline.STAGES] == ["quality", "near_duplicates", "repeated_passages", "secrets", "packing"]
+    pieces = corpus_pipeline.run(spark, small_tables).collect()
+    ids = {r["doc_id"] for r in pieces}
+    assert 0 < len(ids) < given.count() and ids <= {r["doc_id"] for r in given.select("doc_id").collect()}
+    filled = {}
+    for r in sorted(pieces, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == filled.get(r["sequence_id"], 0) and len(r["ids"]) == 4 * r["length"]
+        filled[r["sequence_id"]] = r["offset"] + r["length"]
+    assert max(filled.values()) <= corpus_pipeline.SEQUENCE_TOKENS

@@ -112,8 +112,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(ids[heads])], ["a", "b"])
 
     texts = _likely(docs, families).join(families, "doc_id")
-    links = in_blocks(texts, "family", "doc_id", chunks).mapInArrow(compare, "a long, b long")
-    groups = components(links).withColumnsRenamed({"node": "head"})
+    in_blocks(texts, "family", "doc_id", chunks).mapInArrow(compare, "a long, b long").write.parquet(f"{folder}/links")
+    groups = components(spark.read.parquet(f"{folder}/links")).withColumnsRenamed({"node": "head"})
     heads = classes.select(*same, "head").join(groups, "head", "left").select(*same, F.coalesce("component", "head").alias("component"))
     found = signed.select("doc_id", *same).join(heads, same, "left")
     component = F.coalesce("component", "doc_id")
