@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from vigil.llm import near_duplicates, packing, passages, quality, secrets
 from vigil.llm.queries import table, tokenizer
-from vigil.session import run_dir
+from vigil.session import bounded_broadcast, run_dir
 
 LEAST_QUALITY = 0.3
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 50256
+MAX_BROADCAST_IDS = 1_000_000
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -58,18 +59,18 @@ def _with_text(docs: DataFrame, text: str) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in columns else docs
 
 
-@_row_by_row
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier, trained on the labelled ones, scores as poor."""
-    scores = quality.score(docs, quality.train(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")))
-    return docs.join(scores.where(F.col("score") < LEAST_QUALITY).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return quality.keep(docs, quality.train(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")), LEAST_QUALITY)
 
 
 @_row_by_row
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group that shares 80 percent of its five-word shingles."""
-    groups = near_duplicates.near_duplicates(docs, shingle_words=5, percent=80)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    path = run_dir(spark, "copies")
+    near_duplicates.near_duplicates(docs, shingle_words=5, percent=80).where("not kept").select("doc_id").write.parquet(path)
+    copies = bounded_broadcast(spark.read.parquet(path), MAX_BROADCAST_IDS)
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 @_row_by_row
