@@ -43,6 +43,15 @@ def test_quarantine_reasons(spark):
     }
 
 
+def test_damaged_pages_do_not_count(spark):
+    good = page_body([_rep("a")])
+    bodies = {"batch_0.json": good + " trailing", "batch_1.json": good + good, "batch_2.json": good + ", {}", "batch_3.json": f"[{good}]",
+              "batch_4.json": good[:-1], "batch_5.json": "", "batch_6.json\n": good, "batch_7.json": f" {good}\n", "batch_8.json": good + "}"}
+    files = landed_frame(spark, [(f"landing/{name}", "2026-05-01 00:00:00", body) for name, body in bodies.items()])
+    got = {r["path"].removeprefix("landing/"): r["reason"] for r in LD.report_file_status(files).collect()}
+    assert got == dict.fromkeys(bodies, "json") | {"batch_6.json\n": "name", "batch_7.json": None}
+
+
 def test_progress_counts_empty_page(spark):
     row = LD.ingest_progress(LD.report_file_status(_files(spark))).first()
     assert (row["pages"], row["reports"], row["next_offset"]) == (3, 3, 1500)

@@ -3,7 +3,8 @@ import random
 from pyspark.sql import functions as F
 
 from vigil.operators import modelling as M
-from vigil.operators.ranking import running_totals
+from vigil.operators.ranking import positions, running_totals
+from vigil.schemas import NUMERIC_COLUMNS
 
 
 def _scored(spark, rows):
@@ -79,3 +80,28 @@ def test_impute_fills_from_observed_values(spark):
     assert all(v is not None for r in out for v in r)
     assert 30.0 <= out[0]["patient_age"] <= 50.0 and out[1]["country"] == "US"
     assert 1 <= out[0]["worst_reaction_outcome"] <= 6
+
+
+def test_the_classifier_finds_a_rule_behind_many_rare_countries(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(3000):
+        route, country = rng.choice(["048", "042"]), rng.choice(["US", f"C{rng.randrange(900)}"])
+        hosp = int(rng.random() < (0.4 if route == "042" else 0.05))
+        rows.append((i, float(rng.randint(0, 90)), 1, 1, rng.choice([1, 5, None]), 1, "1", None, route, country, 0, 0, hosp))
+    columns = ["report_id", *NUMERIC_COLUMNS, "patient_sex", "reporter_qualification", "route_of_admin", "country", *M.FLAG_FEATURES, "seriousnesshospitalization"]
+    types = ["long", "double", "int", "int", "int", "int", "string", "string", "string", "string", "int", "int", "int"]
+    inputs = M.model_inputs(spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in zip(columns, types))))
+    held = M.holdout_flag()
+    classifier = M.train_classifier(inputs.where(~held), penalties=(0.01, 0.1))
+    assert classifier.frequent["country"] == ["US"] and set(classifier.frequent["route_of_admin"]) == {"048", "042"}
+    result = M.classifier_evaluation(M.score(classifier, inputs.where(held))).first()
+    share = inputs.where(held).agg({"_label": "avg"}).first()[0]
+    assert result["pr_auc"] >= 1.5 * share and result["recall"] > 0.8
+
+
+def test_positions_have_no_gaps_among_ties(spark):
+    rng = random.Random(6)
+    rows = [(i, rng.choice([0.5, 0.5, rng.random()])) for i in range(2000)]
+    found = positions(spark.createDataFrame(rows, "report_id long, score double"), [F.desc("score"), F.asc("report_id")]).collect()
+    assert {r["report_id"]: r["position"] for r in found} == {i: k + 1 for k, (i, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}

@@ -31,7 +31,7 @@ def _rows(spark, table_dir):
 
 
 def test_stream_resumes_and_replaces_pages(spark, scratch):
-    landing, table, quarantine, checkpoint = (os.path.join(scratch, d) for d in ("landing", "table", "q", "cp"))
+    landing, table, checkpoint = (os.path.join(scratch, d) for d in ("landing", "table", "cp"))
     os.makedirs(landing)
 
     def run():
@@ -39,7 +39,7 @@ def test_stream_resumes_and_replaces_pages(spark, scratch):
             spark.readStream.schema("path string, landed_at timestamp, body string")
             .option("recursiveFileLookup", True).option("maxFilesPerTrigger", 1).parquet(landing)
         )
-        S.start_incremental_ingest(files, table, quarantine, checkpoint).awaitTermination()
+        S.start_incremental_ingest(files, table, checkpoint).awaitTermination()
 
     _land(spark, landing, WAVES[0], 0)
     run()
@@ -56,7 +56,7 @@ def test_stream_resumes_and_replaces_pages(spark, scratch):
     every = landed_frame(spark, [f for wave in WAVES for f in wave])
     batch, _ = ingest_landed(spark, every, os.path.join(scratch, "batch"))
     assert sorted((r["report_id"], r["seriousnesshospitalization"]) for r in batch.collect()) == streamed
-    reasons = {r["path"]: r["reason"] for r in spark.read.parquet(quarantine).collect()}
+    reasons = {r["path"]: r["reason"] for r in S.unused_files(spark, table).collect()}
     assert reasons["landing/reports/d1/batch_skip3.json"] == "name"
     assert reasons["landing/reports/d0/batch_300.json"] == "superseded"
     assert reasons["landing/reports/d1/batch_0.json"] == "superseded"
@@ -72,5 +72,27 @@ def test_class_counts_follow_replaced_pages(spark, scratch):
         .option("recursiveFileLookup", True).option("maxFilesPerTrigger", 1).parquet(landing)
     )
     S.start_class_counts(stream, os.path.join(scratch, "work")).awaitTermination()
-    got = {r["seriousnesshospitalization"]: (r["reports"], r["share"]) for r in S.current_class_counts(spark, os.path.join(scratch, "work", "class_log")).collect()}
+    got = {r["seriousnesshospitalization"]: (r["reports"], r["share"]) for r in S.current_class_counts(spark, os.path.join(scratch, "work")).collect()}
     assert got == {0: (2, 2 / 3), 1: (1, 1 / 3)}
+
+
+def test_class_counts_go_on_after_a_restart(spark, scratch):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    os.makedirs(landing)
+    assert {(r["reports"], r["share"]) for r in S.current_class_counts(spark, work).collect()} == {(0, 0.0)}
+    seen = []
+    for i, wave in enumerate(WAVES):
+        _land(spark, landing, wave, i)
+        for _ in range(2):  # the second run finds nothing new
+            stream = spark.readStream.schema("path string, landed_at timestamp, body string").option("recursiveFileLookup", True).parquet(landing)
+            S.start_class_counts(stream, work).awaitTermination()
+            seen.append(tuple(r["reports"] for r in S.current_class_counts(spark, work).orderBy("seriousnesshospitalization").collect()))
+    assert seen == [(1, 1), (1, 1), (2, 2), (2, 2), (2, 1), (2, 1), (2, 1), (2, 1)]
+
+
+def test_a_replayed_batch_counts_once(spark, scratch):
+    table = os.path.join(scratch, "rows")
+    for _ in range(2):
+        S._append(S.landed_rows(landed_frame(spark, WAVES[0])), table, 0)
+    assert _rows(spark, table) == [(0, 1), (1, 0)]
+    assert [r["reason"] for r in S.unused_files(spark, table).collect()] == ["name"]

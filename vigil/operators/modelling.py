@@ -10,11 +10,15 @@ over all rows in one task.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.operators.profile import unpivot_text, value_counts
@@ -32,6 +36,14 @@ TARGET_RECALL = 0.8
 
 TEXT_CATEGORIES = ["patient_sex", "reporter_qualification", "route_of_admin", "country"]
 FLAG_FEATURES = ["has_black_box_warning", "is_concomitant_present"]
+# Outcome codes have an order, but it isn't one of severity throughout (6 is unknown).
+MODEL_CATEGORIES = [*TEXT_CATEGORIES, "worst_reaction_outcome"]
+# Categories with a smaller share of the training rows are taken together.
+LEAST_CATEGORY_SHARE = 0.01
+# Penalty of the regression; on archives of 5,000 and 50,000 reports, folds of the training rows chose it over 0.01 and 1.
+PENALTY = 0.1
+TUNING_FOLDS = 3
+FOLD_SALT = 11
 
 
 def impute_missing_features(dataset: DataFrame) -> DataFrame:
@@ -102,30 +114,39 @@ def holdout_flag(id_col: str = "report_id", share: float = HOLDOUT_SHARE, salt:
     return u < F.lit(share)
 
 
-def classifier_pipeline(weight_col: str = "_weight") -> Pipeline:
-    """Median imputation, one-hot categories and a weighted logistic regression."""
+@dataclass
+class Classifier:
+    """A trained model, and the values of each text category that it tells apart."""
+
+    frequent: dict[str, list[str]]
+    model: PipelineModel
+
+
+def frequent_values(train: DataFrame, least_share: float = LEAST_CATEGORY_SHARE) -> dict[str, list[str]]:
+    """Values of each text category with ``least_share`` of the rows or more, so at most 1 / ``least_share``."""
+    counts = value_counts(train, MODEL_CATEGORIES).withColumn("total", F.sum("rows").over(Window.partitionBy("column_name")))
+    frequent: dict[str, list[str]] = {c: [] for c in MODEL_CATEGORIES}
+    for row in counts.where(F.col("rows") >= F.col("total") * least_share).collect():
+        frequent[row["column_name"]].append(row["value"])
+    return frequent
+
+
+def group_rare_values(rows: DataFrame, frequent: dict[str, list[str]]) -> DataFrame:
+    """Give all other values of a category one name: a few reports say little about a country or a route."""
+    return rows.withColumns({c: F.when(F.col(c) == "", "(empty)").when(F.col(c).isin(values), F.col(c)).otherwise("(rare)") for c, values in frequent.items()})
+
+
+def feature_pipeline() -> Pipeline:
+    """Median imputation and one-hot categories, assembled into one vector."""
     numeric_in = [f"_num_{c}" for c in NUMERIC_COLUMNS]
     numeric_out = [f"_imp_{c}" for c in NUMERIC_COLUMNS]
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"_idx_{c}", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in TEXT_CATEGORIES
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"_idx_{c}" for c in TEXT_CATEGORIES],
-        outputCols=[f"_oh_{c}" for c in TEXT_CATEGORIES],
-        handleInvalid="keep",
-    )
-    imputer = Imputer(inputCols=numeric_in, outputCols=numeric_out, strategy="median")
-    assembler = VectorAssembler(
-        inputCols=numeric_out + [f"_oh_{c}" for c in TEXT_CATEGORIES] + [f"_flag_{c}" for c in FLAG_FEATURES],
-        outputCol="_features",
-        handleInvalid="keep",
-    )
-    model = LogisticRegression(
-        featuresCol="_features", labelCol="_label", weightCol=weight_col,
-        maxIter=50, regParam=0.001, standardization=True,
-    )
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, model])
+    indexed, encoded = ([f"{kind}_{c}" for c in MODEL_CATEGORIES] for kind in ("_idx", "_oh"))
+    return Pipeline(stages=[
+        StringIndexer(inputCols=MODEL_CATEGORIES, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+        Imputer(inputCols=numeric_in, outputCols=numeric_out, strategy="median"),
+        VectorAssembler(inputCols=[*numeric_out, *encoded, *(f"_flag_{c}" for c in FLAG_FEATURES)], outputCol="_features", handleInvalid="keep"),
+    ])
 
 
 def model_inputs(dataset: DataFrame, target: str = TARGET_COLUMN) -> DataFrame:
@@ -134,7 +155,7 @@ def model_inputs(dataset: DataFrame, target: str = TARGET_COLUMN) -> DataFrame:
         "report_id",
         F.col(target).cast("double").alias("_label"),
         *[F.col(c).cast("double").alias(f"_num_{c}") for c in NUMERIC_COLUMNS],
-        *[F.when(F.col(c) == "", F.lit("(empty)")).otherwise(F.col(c)).alias(c) for c in TEXT_CATEGORIES],
+        *[F.coalesce(F.col(c).cast("string"), F.lit("(missing)")).alias(c) for c in MODEL_CATEGORIES],
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(f"_flag_{c}") for c in FLAG_FEATURES],
     )
 
@@ -148,13 +169,31 @@ def with_class_weights(train: DataFrame) -> DataFrame:
     return train.withColumn("_weight", F.when(F.col("_label") == 1, F.lit(ratio)).otherwise(F.lit(1.0)))
 
 
-def train_classifier(train: DataFrame) -> PipelineModel:
-    return classifier_pipeline().fit(with_class_weights(train))
-
-
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def train_classifier(train: DataFrame, penalties: tuple[float, ...] = (PENALTY,)) -> Classifier:
+    """A weighted logistic regression; of several penalties, the one that does best over folds of the training rows."""
+    frequent = frequent_values(train)
+    weighted = group_rare_values(with_class_weights(train), frequent)
+    features = feature_pipeline().fit(weighted)
+    fold = F.pmod(F.xxhash64(F.lit(FOLD_SALT), "report_id"), F.lit(TUNING_FOLDS)).cast("int")
+    ready = features.transform(weighted).select("_features", "_label", "_weight", fold.alias("_fold")).persist()
+    try:
+        regression = LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="_weight", maxIter=50)
+        grid = ParamGridBuilder().addGrid(regression.regParam, penalties).build()
+        judge = BinaryClassificationEvaluator(labelCol="_label", metricName="areaUnderPR")
+        folds = ready.groupBy("_fold").agg(F.count_distinct("_label").alias("labels")).where("labels = 2")
+        if len(penalties) > 1 and folds.count() == TUNING_FOLDS:
+            tuning = CrossValidator(estimator=regression, estimatorParamMaps=grid, evaluator=judge, numFolds=TUNING_FOLDS, foldCol="_fold", parallelism=len(penalties))
+            best = tuning.fit(ready).bestModel
+        else:  # one penalty, or too few rows to judge them by
+            best = regression.setRegParam(penalties[0]).fit(ready)
+    finally:
+        ready.unpersist()
+    return Classifier(frequent, PipelineModel(stages=[*features.stages, best]))
+
+
+def score(classifier: Classifier, rows: DataFrame) -> DataFrame:
     """report_id, label, score in [0, 1] and predicted (score >= 0.5)."""
-    scored = model.transform(rows)
+    scored = classifier.model.transform(group_rare_values(rows, classifier.frequent))
     p = F.get(vector_to_array("probability"), 1)
     return scored.select(
         "report_id",

@@ -11,9 +11,11 @@ together as a RANGE frame would.
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.session import run_dir
+
 DEFAULT_RANGES = 256
 
 
@@ -52,3 +54,19 @@ def running_totals(
     for v in value_cols:
         out = out.withColumn(f"cum_{v}", F.sum(v).over(within) + F.col(f"_o_{v}"))
     return out.drop("_key", "_range", *[f"_o_{v}" for v in value_cols])
+
+
+def positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Number all rows from 1 in ``order``, which must tell any two apart, without gaps.
+
+    Rows are sorted into ranges and written with their range, so that counting
+    and numbering see the same ones; each range is numbered on its own and
+    goes on where the ranges before it end.
+    """
+    spark, path = df.sparkSession, run_dir(df.sparkSession, "positions")
+    df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").agg(F.count("*").alias("_n")).select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) + F.col("_before")
+    return ranged.join(F.broadcast(starts), "_range").withColumn(name, place).drop("_range", "_before")

@@ -10,7 +10,7 @@ from vigil.operators import features as FE
 from vigil.operators import labels as L
 from vigil.plans.tables import SourceTables
 from vigil.sources.flag_cache import write_flag_cache
-from vigil.sources.landed import scan_label_docs
+from vigil.sources.landed import explode_label_pages, file_status, quarantine, scan_label_docs
 from vigil.session import run_dir
 
 
@@ -115,8 +115,11 @@ def pack_drug_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_label_docs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per label document of the usable landed label files."""
-    return scan_label_docs(SourceTables(spark, tables_dir).label_pages())
+    """One row per label document of the usable landed label files; the others are listed in a quarantine table."""
+    files = SourceTables(spark, tables_dir).label_pages()
+    unusable = quarantine(file_status(explode_label_pages(files)), "label_pages")
+    unusable.write.mode("errorifexists").parquet(f"{run_dir(spark, 'scan_label_docs')}/quarantine")
+    return scan_label_docs(files)
 
 
 def label_warning_flags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from vigil.operators import modelling as M
 from vigil.operators.features import latest_copy
 from vigil.operators.profile import category_codes
+from vigil.operators.ranking import positions
 from vigil.plans.dataset import enrich_boxed_warning
 from vigil.plans.tables import SourceTables
+from vigil.plans.streams import enriched_pages
 from vigil.schemas import CATEGORICAL_COLUMNS
 from vigil.session import run_dir
 
@@ -55,6 +57,23 @@ def classifier_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.classifier_evaluation(_scored(spark, tables_dir))
 
 
+def rank_reports_for_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newly landed reports, those likeliest to involve hospitalization first, for people to review.
+
+    The model learns from the archive. New are the landed reports of which the archive has no
+    row with the same report number and version; one without either is always new.
+    """
+    known = SourceTables(spark, tables_dir).reports().select("safetyreportid", "safetyreportversion").distinct()
+    landed = enriched_pages(spark, tables_dir, ["safetyreportid", "safetyreportversion"])
+    new = landed.join(known, ["safetyreportid", "safetyreportversion"], "left_anti")
+    classifier = M.train_classifier(M.model_inputs(enrich_boxed_warning(spark, tables_dir)))
+    scored = M.score(classifier, M.model_inputs(new)).select("report_id", "label", "score")
+    listed = new.select("report_id", "safetyreportid").join(scored, "report_id")
+    path = f"{run_dir(spark, 'review_list')}/reports"
+    positions(listed, [F.desc("score"), F.asc("report_id")]).write.parquet(path)
+    return spark.read.parquet(path).select("report_id", "safetyreportid", "label", "score", F.col("position").cast("long").alias("position"))
+
+
 def recall_threshold_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decision threshold that still catches 80 percent of hospitalizations."""
     return M.recall_threshold_choice(_scored(spark, tables_dir))

@@ -23,8 +23,8 @@ from vigil.functions.json import string_list
 from vigil.schemas import LABEL_PAGE_DDL, LANDED_REPORT_PAGE_DDL, PAGE_SIZE
 
 # File names of usable landed pages; the number is the page offset.
-REPORT_FILE_NAME = r"^batch_([0-9]+)\.json$"
-LABEL_FILE_NAME = r"^label_([0-9]+)\.json$"
+REPORT_FILE_NAME = r"^batch_([0-9]+)\.json\z"
+LABEL_FILE_NAME = r"^label_([0-9]+)\.json\z"
 
 # Quarantine reasons, in the order they are tested.
 REASONS = ("name", "json", "no_results", "superseded")
@@ -32,7 +32,7 @@ REASONS = ("name", "json", "no_results", "superseded")
 
 def file_name(path: Column) -> Column:
     """Text after the last '/'."""
-    return F.regexp_extract(path, r"[^/]*$", 0)
+    return F.regexp_extract(path, r"[^/]*\z", 0)
 
 
 def page_offset_of(path: Column, pattern: str) -> Column:
@@ -41,29 +41,29 @@ def page_offset_of(path: Column, pattern: str) -> Column:
     return F.when(name.rlike(pattern), F.regexp_extract(name, pattern, 1).try_cast("bigint"))
 
 
-def explode_pages(files: DataFrame, pattern: str, page_ddl: str) -> DataFrame:
-    """One row per element of every landed file, plus one row per file without elements.
+def parse_pages(files: DataFrame, pattern: str, page_ddl: str) -> DataFrame:
+    """One row per landed file: path, landed_at, page_offset, reason, n_results and results.
 
-    Columns: path, landed_at, page_offset, reason ('name', 'json',
-    'no_results' or null), n_results, position (null on the file's own row
-    when it has no elements) and element.  Files failing the name test are
-    never parsed.
+    ``reason`` is 'name', 'json', 'no_results' or null.  Files failing the
+    name test are never parsed.  The JSON parser stops behind the first
+    value, so a body counts only if it is one item of a list that goes on.
     """
     offset = page_offset_of(F.col("path"), pattern)
+    whole = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit(",0]"))).eqNullSafe(F.lit(2))
     staged = files.select(
         "path",
         "landed_at",
         offset.alias("page_offset"),
-        F.when(offset.isNotNull(), F.from_json("body", page_ddl)["results"]).alias("results"),
+        F.when(offset.isNotNull() & whole, F.from_json("body", page_ddl)["results"]).alias("results"),
         "body",
     )
     reason = (
         F.when(F.col("page_offset").isNull(), F.lit("name"))
         .when(F.col("results").isNotNull(), F.lit(None).cast("string"))
-        .when(F.json_object_keys("body").isNull(), F.lit("json"))
+        .when(~whole | F.json_object_keys("body").isNull(), F.lit("json"))
         .otherwise(F.lit("no_results"))
     )
-    with_reason = staged.select(
+    return staged.select(
         "path",
         "landed_at",
         "page_offset",
@@ -71,7 +71,15 @@ def explode_pages(files: DataFrame, pattern: str, page_ddl: str) -> DataFrame:
         F.size("results").alias("n_results"),
         "results",
     )
-    return with_reason.select(
+
+
+def explode_pages(files: DataFrame, pattern: str, page_ddl: str) -> DataFrame:
+    """One row per element of every landed file, plus one row per file without elements.
+
+    Columns: those of :func:`parse_pages` with position (null on the file's
+    own row when it has no elements) and element in place of results.
+    """
+    return parse_pages(files, pattern, page_ddl).select(
         "path",
         "landed_at",
         "page_offset",
@@ -261,21 +269,27 @@ def invalid_landed_files(report_files: DataFrame, label_files: DataFrame) -> Dat
     return reports.unionByName(labels)
 
 
-def landed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 100) -> DataFrame:
-    """Stream raw landed files of a folder as ``(path, landed_at, body)`` rows.
+def _raw_files(reader, landing_dir: str) -> DataFrame:
+    text = reader.format("text").option("wholetext", True).option("recursiveFileLookup", True).load(landing_dir)
+    return text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("body"),
+    )
 
-    Each file becomes one row (``wholetext``); ``landed_at`` is the file's
-    modification time.  Files must be immutable once they appear.
+
+def landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Raw landed files of a folder and those below it, as ``(path, landed_at, body)`` rows.
+
+    ``landed_at`` is the file's modification time.
     """
-    return (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(landing_dir)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.col("value").alias("body"),
-        )
-    )
+    return _raw_files(spark.read, landing_dir)
+
+
+def landed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 10_000) -> DataFrame:
+    """The same rows as a stream.  Files must be immutable once they appear.
+
+    A file that arrives late counts however old it is.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", "36500d")
+    return _raw_files(reader, landing_dir)

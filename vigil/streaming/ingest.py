@@ -2,42 +2,41 @@
 
 A stream yields landed files ``(path, landed_at, body)`` in micro-batches;
 the query's checkpoint records which files were processed, so a restart
-resumes where it stopped and a rerun without new files does nothing.  Each
-micro-batch is handled by ``foreachBatch`` and is idempotent per batch id:
-
-* the batch's files are parsed once and flattened to feature rows;
-* for each page offset in the batch, the latest usable file among the batch
-  and the page already in the table wins (landed_at, then path);
-* winning pages are written with dynamic partition overwrite on
-  ``page_offset``, so a page is replaced whole and other pages keep their
-  files; an empty page is stored as a marker row so it still replaces;
-* unusable and superseded files go to a quarantine folder per batch id.
-
-Replaying a batch recomputes the same winners and rewrites the same
-partitions.  The state per batch that reaches the driver is the list of the
-batch's page offsets, bounded by ``maxFilesPerTrigger``.
+resumes where it stopped and a rerun without new files does nothing.
+
+Each micro-batch parses its files once and appends their flattened rows to
+a log; files without reports and unusable files leave one row each.  Nothing
+is looked up or replaced then, so a batch costs what its files cost.  Readers
+choose the latest usable file of every page offset (landed_at, then path).
+A batch that is replayed after a stop appends its rows again under a later
+attempt, and readers take a file's latest attempt only.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import time
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vigil.functions.codes import code_is
 from vigil.operators import enrich as E
 from vigil.operators.features import flatten_reports
 from vigil.operators.labels import decide_names, label_names
-from vigil.schemas import DATASET_COLUMNS, FLAG_CACHE_DDL, LANDED_FILES_DDL
+from vigil.schemas import DATASET_COLUMNS, FLAG_CACHE_DDL, LANDED_FILES_DDL, LANDED_REPORT_PAGE_DDL
 from vigil.sources import landed as LD
 
-ROW_COLUMNS = ["path", "landed_at", "page_offset", "reason", "n_results", "position", "report_id"]
+ROW_COLUMNS = [
+    "path", "landed_at", "page_offset", "reason", "n_results", "position", "report_id",
+    "safetyreportid", "safetyreportversion",
+]
 RAW_COLUMNS = ["report_id", "page_offset", *DATASET_COLUMNS, "drug_keys"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing was written yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
@@ -64,111 +63,52 @@ def table_stream(
     )
 
 
-@dataclass
-class PageBatch:
-    """One micro-batch, resolved against the table it maintains."""
-
-    rows: DataFrame          # flattened element rows of the winning files
-    status: DataFrame        # quarantine rows of the batch: source, path, reason
-    parsed: DataFrame        # the batch's parsed rows, persisted while the batch runs
-    offsets: list[int] = field(default_factory=list)
-
-    def release(self) -> None:
-        self.parsed.unpersist()
-
-
-def resolve_batch(batch: DataFrame, table_dir: str) -> PageBatch:
-    """Parse a batch of landed files and pick, per offset, the file that wins
-    against the page already stored in ``table_dir``."""
-    spark = batch.sparkSession
-    flat = flatten_reports(LD.landed_report_rows(LD.explode_report_pages(batch)), keep=ROW_COLUMNS)
-    flat = flat.persist()
-    status = LD.file_status(flat)
-    usable = status.where(F.col("reason").isNull()).select("page_offset", "landed_at", "path")
-    offsets = [r["page_offset"] for r in usable.select("page_offset").distinct().collect()]
-    stored = _read_or_none(spark, table_dir)
-    if stored is not None and offsets:
-        held = [
-            (r["page_offset"], r["landed_at"], r["path"])
-            for r in stored.where(F.col("page_offset").isin(offsets))
-            .select(F.col("page_offset").cast("bigint"), "landed_at", "path")
-            .distinct()
-            .collect()
-        ]
-    else:
-        held = []
-    held_df = spark.createDataFrame(held, "page_offset bigint, landed_at timestamp, path string")
-    contenders = usable.withColumn("_batch", F.lit(True)).unionByName(
-        held_df.withColumn("_batch", F.lit(False))
-    )
-    best = contenders.groupBy("page_offset").agg(F.max(F.struct("landed_at", "path")).alias("_best"))
-    ranked = contenders.join(best, on="page_offset")
-    won = ranked.where(F.struct("landed_at", "path") == F.col("_best")).where("_batch").select("path")
-    lost = ranked.where(F.struct("landed_at", "path") != F.col("_best")).select(
-        F.lit("report_pages").alias("source"), "path", F.lit("superseded").alias("reason")
-    ).distinct()
-    invalid = status.where(F.col("reason").isNotNull() & (F.col("reason") != "superseded")).select(
-        F.lit("report_pages").alias("source"), "path", "reason"
-    )
-    winners = flat.join(F.broadcast(won), on="path", how="left_semi")
-    return PageBatch(winners, invalid.unionByName(lost), flat, offsets)
+def landed_rows(files: DataFrame) -> DataFrame:
+    """Flattened rows of landed report files: one per report, and one per file without reports."""
+    return flatten_reports(LD.landed_report_rows(LD.explode_report_pages(files)), keep=ROW_COLUMNS)
 
 
-def _write_quarantine(status: DataFrame, quarantine_dir: str, batch_id: int) -> None:
-    path = f"{quarantine_dir}/batch_id={batch_id}"
-    if _read_or_none(status.sparkSession, path) is None:
-        status.write.mode("overwrite").parquet(path)
+def _append(rows: DataFrame, path: str, batch_id: int) -> None:
+    marked = rows.withColumns({"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(time.time_ns())})
+    marked.write.mode("append").parquet(path)
 
 
-def _write_pages(rows: DataFrame, table_dir: str) -> None:
-    (
-        rows.repartition("page_offset")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("page_offset")
-        .parquet(table_dir)
-    )
+def read_page_table(spark: SparkSession, log_dir: str, columns: list[str]) -> DataFrame:
+    """Current rows of the pages in a log: those of the latest usable file of each offset."""
+    log = read_or_none(spark, log_dir)
+    if log is None:
+        nothing = landed_rows(spark.createDataFrame([], LANDED_FILES_DDL))
+        return nothing.select(*columns)
+    latest = F.max(F.struct("landed_at", "path", "attempt")).over(Window.partitionBy("page_offset"))
+    current = log.where(F.col("reason").isNull()).withColumn("_latest", latest)
+    current = current.where(F.struct("landed_at", "path", "attempt") == F.col("_latest"))
+    return current.where(F.col("position").isNotNull()).select(*columns)
 
 
-def read_page_table(spark: SparkSession, table_dir: str, columns: list[str]) -> DataFrame:
-    """Current rows of a table kept by a page stream (empty-page markers dropped)."""
-    rows = spark.read.parquet(table_dir).where(F.col("position").isNotNull())
-    return rows.withColumn("page_offset", F.col("page_offset").cast("bigint")).select(*columns)
+def unused_files(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Quarantine list of a log: source, path and reason of every file that is not used."""
+    log = read_or_none(spark, log_dir)
+    if log is None:
+        log = landed_rows(spark.createDataFrame([], LANDED_FILES_DDL))
+    files = log.where(F.coalesce("position", F.lit(0)) == 0).select("path", "landed_at", "page_offset", "n_results", "reason", "position")
+    return LD.quarantine(LD.file_status(files.dropDuplicates(["path"])), "report_pages")
 
 
-# ------------------------------------------------------------ raw features
+def _start(files: DataFrame, sink, checkpoint_dir: str, trigger: dict, mode: str = "append") -> StreamingQuery:
+    writer = files.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-class RawFeatureSink:
-    """``foreachBatch`` handler keeping the raw feature table current."""
+# ------------------------------------------------------------ raw features
 
-    def __init__(self, table_dir: str, quarantine_dir: str) -> None:
-        self.table_dir = table_dir
-        self.quarantine_dir = quarantine_dir
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        resolved = resolve_batch(batch, self.table_dir)
-        try:
-            _write_quarantine(resolved.status, self.quarantine_dir, batch_id)
-            if resolved.offsets:
-                _write_pages(
-                    resolved.rows.select("path", "landed_at", "position", *RAW_COLUMNS), self.table_dir
-                )
-        finally:
-            resolved.release()
+def start_incremental_ingest(files: DataFrame, log_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
+    """Start the stream that logs the raw feature rows of landed pages (see :func:`read_page_table`)."""
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _append(landed_rows(batch), log_dir, batch_id)
 
-def start_incremental_ingest(
-    files: DataFrame, table_dir: str, quarantine_dir: str, checkpoint_dir: str, **trigger
-) -> StreamingQuery:
-    """Start the stream keeping the raw feature table of landed pages current."""
-    trigger = trigger or {"availableNow": True}
-    return (
-        files.writeStream.foreachBatch(RawFeatureSink(table_dir, quarantine_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(**trigger)
-        .start()
-    )
+    return _start(files, sink, checkpoint_dir, trigger)
 
 
 # ------------------------------------------------------------ enriched rows
@@ -178,53 +118,40 @@ class EnrichedSink:
     """``foreachBatch`` handler: features, boxed-warning flags and cache growth.
 
     New keys of a batch get their label decision and are appended to the
-    cache under ``batch_id=<id>``; keys are new relative to the starting
-    cache and the entries of earlier batches only, so a replay appends the
-    same entries again.
+    cache; keys are new relative to the starting cache and the entries of
+    earlier batches only, so a replay finds and decides the same keys.
     """
 
-    def __init__(self, table_dir: str, quarantine_dir: str, cache_dir: str,
-                 base_cache: DataFrame, decided_names: DataFrame) -> None:
-        self.table_dir = table_dir
-        self.quarantine_dir = quarantine_dir
+    def __init__(self, log_dir: str, cache_dir: str, base_cache: DataFrame, decided_names: DataFrame) -> None:
+        self.log_dir = log_dir
         self.cache_dir = cache_dir
         self.base_cache = base_cache.select("drug_key", "flag")
-        self.decided = decided_names
-
-    def cache_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        added = _read_or_none(spark, self.cache_dir)
-        if added is None:
-            return self.base_cache
-        earlier = added.where(F.col("batch_id") < batch_id).select("drug_key", "flag")
-        return self.base_cache.unionByName(earlier)
+        self.decided = decided_names.select(F.col("name").alias("drug_key"), "warning")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        resolved = resolve_batch(batch, self.table_dir)
+        rows = landed_rows(batch).persist()
         try:
-            _write_quarantine(resolved.status, self.quarantine_dir, batch_id)
-            if resolved.offsets:
-                self.enrich_pages(spark, resolved.rows, batch_id)
+            cache = self.base_cache
+            added = read_or_none(spark, self.cache_dir)
+            if added is not None:
+                earlier = added.where(F.col("batch_id") < batch_id).select("drug_key", "flag").distinct()
+                cache = cache.unionByName(earlier)
+            keys = E.distinct_report_keys(rows.where(F.col("position").isNotNull()))
+            new = E.uncached_drug_keys(keys, cache).join(self.decided, on="drug_key", how="left")
+            new = new.select("drug_key", F.coalesce("warning", F.lit(0)).cast("int").alias("flag"), F.current_timestamp().alias("cached_at"))
+            _append(new, self.cache_dir, batch_id)
+            added = spark.read.parquet(self.cache_dir).where(F.col("batch_id") == batch_id)
+            flagged = cache.unionByName(added.select("drug_key", "flag")).where(F.col("flag") == 1)
+            # Superseded files of one batch can share report ids, so rows are told apart by file and position.
+            row = F.struct("path", "position")
+            flags = E.backfill_boxed_warning(rows.withColumn("report_id", row), flagged).select(
+                F.col("report_id.path").alias("path"), F.col("report_id.position").alias("position"), "has_black_box_warning"
+            )
+            enriched = rows.drop("has_black_box_warning").join(flags.where(F.col("position").isNotNull()), on=["path", "position"], how="left")
+            _append(enriched, self.log_dir, batch_id)
         finally:
-            resolved.release()
-
-    def enrich_pages(self, spark: SparkSession, current: DataFrame, batch_id: int) -> None:
-        cache = self.cache_before(spark, batch_id)
-        keys = E.distinct_report_keys(current.where(F.col("position").isNotNull()))
-        new = E.uncached_drug_keys(keys, cache).join(
-            self.decided.withColumnRenamed("name", "drug_key").select("drug_key", "warning"),
-            on="drug_key",
-            how="left",
-        ).select("drug_key", F.coalesce("warning", F.lit(0)).cast("int").alias("flag"),
-                 F.current_timestamp().alias("cached_at"))
-        new.write.mode("overwrite").parquet(f"{self.cache_dir}/batch_id={batch_id}")
-        added = spark.read.parquet(f"{self.cache_dir}/batch_id={batch_id}").select("drug_key", "flag")
-        flags = cache.unionByName(added)
-        enriched = E.backfill_boxed_warning(
-            current.select("report_id", *DATASET_COLUMNS, "drug_keys"), flags
-        )
-        pages = current.select("report_id", "page_offset", "path", "landed_at", "position")
-        _write_pages(pages.join(enriched, on="report_id", how="left"), self.table_dir)
+            rows.unpersist()
 
 
 def start_enriched_ingest(
@@ -241,108 +168,62 @@ def start_enriched_ingest(
     """
     spark = files.sparkSession
     decided_path = f"{work_dir}/label_decisions"
-    if _read_or_none(spark, decided_path) is None:
+    if read_or_none(spark, decided_path) is None:
         decide_names(label_names(LD.scan_label_docs(label_files))).write.mode("overwrite").parquet(
             decided_path
         )
-    sink = EnrichedSink(
-        f"{work_dir}/enriched",
-        f"{work_dir}/quarantine",
-        f"{work_dir}/cache_additions",
-        base_cache,
-        spark.read.parquet(decided_path),
-    )
-    trigger = trigger or {"availableNow": True}
-    return (
-        files.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    sink = EnrichedSink(f"{work_dir}/enriched", f"{work_dir}/cache_additions", base_cache, spark.read.parquet(decided_path))
+    return _start(files, sink, f"{work_dir}/checkpoint", trigger)
 
 
 def refreshed_cache(spark: SparkSession, base_cache: DataFrame, work_dir: str) -> DataFrame:
     """Starting cache plus every entry the enriched stream has added."""
-    added = _read_or_none(spark, f"{work_dir}/cache_additions")
+    added = read_or_none(spark, f"{work_dir}/cache_additions")
     base = base_cache.select("drug_key", "flag", F.lit("cache").alias("source"))
     if added is None:
         return base
-    return base.unionByName(added.select("drug_key", "flag", F.lit("lookup").alias("source")))
+    return base.unionByName(added.select("drug_key", "flag", F.lit("lookup").alias("source")).distinct())
 
 
 # ------------------------------------------------------------ class counts
 
 
-class PageClassSink:
-    """``foreachBatch`` handler logging per-file class counts of usable pages.
+def page_class_counts(files: DataFrame) -> DataFrame:
+    """Reports per target class in the latest usable file of every page offset.
 
-    The current count of a page is that of its latest usable file over the
-    whole log, so a replaced page's old rows stop counting; writes are per
-    batch id and replays rewrite the same rows.
+    On a stream this is an aggregation whose state holds one row per page: a
+    later file takes the place of an earlier one, whose reports stop counting.
     """
+    pages = LD.parse_pages(files, LD.REPORT_FILE_NAME, LANDED_REPORT_PAGE_DDL).where(F.col("reason").isNull())
+    hospitalized = F.size(F.filter("results", lambda r: F.coalesce(code_is(r["seriousnesshospitalization"], "1"), F.lit(False))))
+    counted = pages.select("page_offset", "landed_at", "path", "n_results", hospitalized.alias("class_1"))
+    latest = counted.groupBy("page_offset").agg(F.max(F.struct("landed_at", "path", "n_results", "class_1")).alias("latest"))
+    return latest.select("page_offset", (F.col("latest.n_results") - F.col("latest.class_1")).alias("class_0"), "latest.class_1")
 
-    def __init__(self, log_dir: str, quarantine_dir: str) -> None:
-        self.log_dir = log_dir
-        self.quarantine_dir = quarantine_dir
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = LD.explode_report_pages(batch)
-        status = LD.file_status(rows)
-        _write_quarantine(
-            status.where(F.col("reason").isNotNull() & (F.col("reason") != "superseded")).select(
-                F.lit("report_pages").alias("source"), "path", "reason"
-            ),
-            self.quarantine_dir,
-            batch_id,
-        )
-        hosp = F.col("element.seriousnesshospitalization")
-        target = F.coalesce(
-            F.regexp_replace(hosp, r"(?U)^\s+|\s+$", "") == F.lit("1"), F.lit(False)
-        )
-        usable = rows.where(F.col("reason").isNull())
-        counts = usable.groupBy("page_offset", "landed_at", "path").agg(
-            F.count_if(F.col("position").isNotNull() & target).alias("class_1"),
-            F.count_if(F.col("position").isNotNull() & ~target).alias("class_0"),
-        )
-        counts.write.mode("overwrite").parquet(f"{self.log_dir}/batch_id={batch_id}")
+def start_class_counts(files: DataFrame, work_dir: str, **trigger) -> StreamingQuery:
+    """Start the stream that keeps the reports per class; each batch writes one row of totals."""
 
+    def sink(pages: DataFrame, batch_id: int) -> None:
+        totals = pages.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("class_0", "class_1")])
+        _append(totals, f"{work_dir}/class_counts", batch_id)
 
-def current_class_counts(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Reports per class 0 and 1 over the current page of every offset, with shares."""
-    log = _read_or_none(spark, log_dir)
-    if log is None:
-        log = spark.createDataFrame([], "page_offset bigint, landed_at timestamp, path string, class_1 bigint, class_0 bigint")
-    best = log.groupBy("page_offset").agg(F.max(F.struct("landed_at", "path")).alias("_best"))
-    current = log.join(best, on="page_offset").where(F.struct("landed_at", "path") == F.col("_best"))
-    current = current.dropDuplicates(["page_offset"])
-    totals = current.agg(
-        F.coalesce(F.sum("class_0"), F.lit(0)).alias("c0"),
-        F.coalesce(F.sum("class_1"), F.lit(0)).alias("c1"),
-    )
-    all_rows = F.col("c0") + F.col("c1")
+    return _start(page_class_counts(files), sink, f"{work_dir}/checkpoint", trigger, mode="complete")
 
-    def share(c: str):
-        return F.coalesce(F.try_divide(F.col(c).cast("double"), all_rows), F.lit(0.0))
 
-    return totals.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit(0).alias("seriousnesshospitalization"), F.col("c0").cast("bigint").alias("reports"), share("c0").alias("share")),
-                F.struct(F.lit(1).alias("seriousnesshospitalization"), F.col("c1").cast("bigint").alias("reports"), share("c1").alias("share")),
-            )
-        )
-    )
+def current_class_counts(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Reports per class 0 and 1 after the last batch, with shares."""
+    totals = read_or_none(spark, f"{work_dir}/class_counts")
+    if totals is None:
+        totals = spark.createDataFrame([], "class_0 long, class_1 long, batch_id long")
+    last = totals.agg(F.max_by(F.struct("class_0", "class_1"), "batch_id").alias("last"))
+    counts = [F.coalesce(F.col(f"last.class_{k}"), F.lit(0)) for k in (0, 1)]
 
+    def share(count: Column) -> Column:
+        return F.coalesce(F.try_divide(count.cast("double"), counts[0] + counts[1]), F.lit(0.0))
 
-def start_class_counts(files: DataFrame, work_dir: str, **trigger) -> StreamingQuery:
-    """Start the stream logging per-page class counts under ``work_dir``."""
-    trigger = trigger or {"availableNow": True}
-    return (
-        files.writeStream.foreachBatch(PageClassSink(f"{work_dir}/class_log", f"{work_dir}/quarantine"))
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    rows = [F.struct(F.lit(k).alias("seriousnesshospitalization"), n.alias("reports"), share(n).alias("share")) for k, n in enumerate(counts)]
+    return last.select(F.inline(F.array(*rows)))
 
 
 def empty_cache(spark: SparkSession) -> DataFrame:
