@@ -1,6 +1,10 @@
+import math
+import random
+
 import numpy as np
 import pandas as pd
 from hypothesis import given, settings
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from hypothesis import strategies as st
 
@@ -121,3 +125,15 @@ def test_range_rules(spark):
 
 def test_profiles_cover_dataset_columns():
     assert len(DATASET_COLUMNS) == 12
+
+
+def test_exact_quantiles_equal_percentile(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice([None, 1.0, rng.gauss(0, 1e6), rng.random()]),) for _ in range(5000)]
+    data = spark.createDataFrame(rows, "x double")
+    shares = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
+    expected = data.agg(F.percentile("x", shares)).first()[0]
+    found = PR.exact_quantiles(data, "x", shares).collect()
+    assert [r["probability"] for r in found] == shares
+    assert all(math.isclose(r["value"], e, rel_tol=1e-12, abs_tol=1e-12) for r, e in zip(found, expected))
+    assert PR.exact_quantiles(data.where("x is null"), "x", shares).count() == 0

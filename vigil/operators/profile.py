@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.operators.ranking import running_totals
 from vigil.schemas import DEFAULT_ROLES, ColumnRoles
+from vigil.session import run_dir
 
 # Accepted share of the minority class (class 1), bounds included.
 MINORITY_SHARE_RANGE = (0.05, 0.25)
@@ -129,6 +131,29 @@ def describe_numeric(dataset: DataFrame, columns: list[str], digits: int = 2) ->
     return stats.select(F.inline(rows))
 
 
+def exact_quantiles(dataset: DataFrame, column: str, probabilities: list[float]) -> DataFrame:
+    """``probability`` and ``value``: the quantiles that ``percentile`` gives, for columns of many distinct values.
+
+    ``percentile`` holds all distinct values in one task.  Here they are counted by shuffle and
+    written, and running totals over ranges of values tell where each quantile lies, so no task
+    holds more than a range.  Nulls are skipped; without other values there are no rows.
+    """
+    spark, path = dataset.sparkSession, run_dir(dataset.sparkSession, "quantiles")
+    values = dataset.select(F.col(column).cast("double").alias("x")).where("x is not null")
+    values.groupBy("x").agg(F.count("*").alias("n")).write.parquet(path)
+    counts = spark.read.parquet(path)
+    total = counts.agg(F.sum("n")).first()[0]
+    if not total:
+        return spark.createDataFrame([], "probability double, value double")
+    ranks = [(p, int(p * (total - 1)), p * (total - 1) % 1) for p in map(float, probabilities)]
+    wanted = spark.createDataFrame(sorted({k for _, low, _ in ranks for k in (low, min(low + 1, total - 1))}), "long").toDF("rank")
+    # A few ranks, each found in the one row whose values take it up.
+    holds = (F.col("rank") < F.col("cum_n")) & (F.col("rank") >= F.col("cum_n") - F.col("n"))
+    found = {r["rank"]: r["x"] for r in running_totals(counts, "x", ["n"]).join(F.broadcast(wanted), holds).select("rank", "x").collect()}
+    rows = [(p, found[low] + part * (found[min(low + 1, total - 1)] - found[low]) if part else found[low]) for p, low, part in ranks]
+    return spark.createDataFrame(rows, "probability double, value double")
+
+
 def approx_numeric_quartiles(dataset: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:
     """Quartiles within a rank error of about n / accuracy, in bounded memory."""
     stats = dataset.agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vigil.operators.features import extract_report_features, flatten_reports
 from vigil.operators.profile import collection_summary
-from vigil.plans.dataset import enrich, enrich_boxed_warning
+from vigil.plans.dataset import enrich
 from vigil.plans.landing import merge_archive
 from vigil.plans.tables import SourceTables
 from vigil.schemas import DATASET_COLUMNS, DATASET_SCHEMA
@@ -36,16 +37,23 @@ def preview(dataset: DataFrame, n: int = 10) -> DataFrame:
     return dataset.orderBy("report_id").limit(n)
 
 
+def enriched_choice(spark: SparkSession, tables_dir: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of the final dataset for the few report ids that ``choose`` keeps; only those reports are enriched."""
+    src = SourceTables(spark, tables_dir)
+    ids = [r["report_id"] for r in choose(src.reports().select("report_id").distinct()).collect()]
+    chosen = extract_report_features(src.reports().where(F.col("report_id").isin(ids)))
+    run = enrich(spark, chosen, src.label_pages(), src.flag_cache(), run_dir(spark, "enriched_choice"))
+    return run.dataset.select("report_id", *DATASET_COLUMNS)
+
+
 def seeded_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A repeatable sample of one hundred reports, written and read back."""
-    path = f"{run_dir(spark, 'seeded_sample')}/sample"
-    seeded_sample_rows(enrich_boxed_warning(spark, tables_dir)).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return enriched_choice(spark, tables_dir, seeded_sample_rows)
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First ten rows of the final dataset in ingest order."""
-    return preview(enrich_boxed_warning(spark, tables_dir))
+    return preview(enriched_choice(spark, tables_dir, preview))
 
 
 def export_tables(
@@ -97,7 +105,8 @@ def collect_dataset(spark: SparkSession, tables_dir: str) -> CollectionRun:
     run = enrich(spark, features, src.label_pages(), src.flag_cache(), out)
     export_tables(spark, run.features, run.dataset, out)
     seeded_sample_rows(run.dataset).write.mode("errorifexists").parquet(f"{out}/sample")
-    summary = collection_summary(run.dataset, DATASET_COLUMNS)
+    collection_summary(run.dataset, DATASET_COLUMNS).write.mode("errorifexists").parquet(f"{out}/summary")
+    summary = spark.read.parquet(f"{out}/summary")
     return CollectionRun(out, archive_dir, run.dataset.select("report_id", *DATASET_COLUMNS), summary)
 
 

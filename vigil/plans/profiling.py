@@ -51,7 +51,7 @@ def describe_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def numeric_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Thirty equal-width bins and the median of each numeric feature."""
-    return PR.numeric_histograms(final_dataset(spark, tables_dir), NUMERIC_COLUMNS)
+    return PR.numeric_histograms(_unflagged(spark, tables_dir), NUMERIC_COLUMNS)
 
 
 def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
