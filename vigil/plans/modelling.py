@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.operators import drift
 from vigil.operators import modelling as M
 from vigil.operators.features import latest_copy
 from vigil.operators.profile import category_codes
@@ -14,7 +15,7 @@ from vigil.operators.ranking import positions
 from vigil.plans.dataset import enrich_boxed_warning
 from vigil.plans.tables import SourceTables
 from vigil.plans.streams import enriched_pages
-from vigil.schemas import CATEGORICAL_COLUMNS
+from vigil.schemas import CATEGORICAL_COLUMNS, DATASET_COLUMNS, NUMERIC_COLUMNS
 from vigil.session import run_dir
 
 # F1 each collection-period fold must reach.
@@ -57,15 +58,27 @@ def classifier_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.classifier_evaluation(_scored(spark, tables_dir))
 
 
-def rank_reports_for_review(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Newly landed reports, those likeliest to involve hospitalization first, for people to review.
+def new_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed reports of which the archive has no row with the same report number and version.
 
-    The model learns from the archive. New are the landed reports of which the archive has no
-    row with the same report number and version; one without either is always new.
+    One without either is always new.
     """
     known = SourceTables(spark, tables_dir).reports().select("safetyreportid", "safetyreportversion").distinct()
     landed = enriched_pages(spark, tables_dir, ["safetyreportid", "safetyreportversion"])
-    new = landed.join(known, ["safetyreportid", "safetyreportversion"], "left_anti")
+    return landed.join(known, ["safetyreportid", "safetyreportversion"], "left_anti")
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each column of the newly landed reports has moved from the archive."""
+    return drift.feature_drift(enrich_boxed_warning(spark, tables_dir), new_reports(spark, tables_dir), DATASET_COLUMNS, NUMERIC_COLUMNS)
+
+
+def rank_reports_for_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newly landed reports, those likeliest to involve hospitalization first, for people to review.
+
+    The model learns from the archive.
+    """
+    new = new_reports(spark, tables_dir)
     classifier = M.train_classifier(M.model_inputs(enrich_boxed_warning(spark, tables_dir)))
     scored = M.score(classifier, M.model_inputs(new)).select("report_id", "label", "score")
     listed = new.select("report_id", "safetyreportid").join(scored, "report_id")

@@ -1,15 +1,16 @@
-"""Jobs on drugs and reactions reported together, report versions and missing pages."""
+"""Jobs on drugs and reactions reported together, drug start dates, report versions and missing pages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import features, paging, signals, versions
+from vigil.operators import delays, enrich, features, labels, paging, signals, versions
 from vigil.plans.export import collect_dataset
+from vigil.plans.landing import MAX_BROADCAST_PAGES
 from vigil.plans.tables import SourceTables
 from vigil.schemas import DATASET_COLUMNS
-from vigil.session import run_dir
+from vigil.session import bounded_broadcast, run_dir
 from vigil.sources import landed
 from vigil.sources.archive import read_archive
 
@@ -24,11 +25,53 @@ def drug_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals.drug_pair_counts(features.report_drug_keys(SourceTables(spark, tables_dir).reports()))
 
 
+def _stored_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drugs and reactions of each report, written and read back."""
+    path = f"{run_dir(spark, 'report_terms')}/terms"
+    signals.report_terms(SourceTables(spark, tables_dir).reports()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drug_reaction_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more often each reaction is reported with a drug than without it."""
-    path = f"{run_dir(spark, 'drug_reaction_signals')}/terms"
-    signals.report_terms(SourceTables(spark, tables_dir).reports()).write.parquet(path)
-    return signals.drug_reaction_signals(spark.read.parquet(path))
+    return signals.drug_reaction_signals(_stored_terms(spark, tables_dir))
+
+
+def drug_interaction_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reactions reported more often when two drugs are taken together than with either alone."""
+    return signals.drug_interaction_signals(_stored_terms(spark, tables_dir))
+
+
+def unwarned_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reactions reported with a drug although the warnings on its label don't name them."""
+    terms = _stored_terms(spark, tables_dir)
+    path = f"{run_dir(spark, 'unwarned_reactions')}/labels"
+    landed.scan_label_texts(SourceTables(spark, tables_dir).label_pages()).write.parquet(path)
+    texts = spark.read.parquet(path)
+    return signals.unwarned_reactions(terms, labels.match_drug_labels(enrich.distinct_report_keys(terms), texts), texts)
+
+
+def drug_start_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles of the days for which patients had taken each drug when their report arrived."""
+    return delays.drug_start_delays(SourceTables(spark, tables_dir).reports())
+
+
+def archive_merge_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports that merging the landed pages into the archive adds, moves or loses.
+
+    Only ids and report numbers are compared; no archive is written.
+    """
+    source = SourceTables(spark, tables_dir)
+    numbers = ["safetyreportid", "safetyreportversion"]
+    ordered = source.reports().withColumn("copy_order", features.copy_order())
+    before = features.latest_copy(ordered.select("report_id", "page_offset", *numbers, "landed_at", "copy_order"))
+    path = f"{run_dir(spark, 'archive_merge_changes')}/landed"
+    pages = landed.current_elements(landed.explode_report_pages(source.report_pages()), keep_empty_pages=True)
+    landed.landed_report_rows(pages).select("report_id", "page_offset", *numbers).write.parquet(path)
+    new = spark.read.parquet(path)
+    replaced = bounded_broadcast(new.select("page_offset").distinct(), MAX_BROADCAST_PAGES)
+    after = before.join(replaced, "page_offset", "left_anti").select("report_id", *numbers)
+    return versions.moved_reports(before, after.union(new.where("report_id is not null").select("report_id", *numbers)))
 
 
 def follow_up_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

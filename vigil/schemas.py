@@ -66,15 +66,18 @@ ARCHIVE_DDL = (
     + ", landed_at timestamp"
 )
 
-# A landed drug-label page.  Each name or warning field may be a string or a list.
-LABEL_PAGE_DDL = (
-    "results array<struct<id: string, set_id: string, version: string, "
+# Fields of a label on a landed drug-label page.  Each name or warning field may be a string or a list.
+_LABEL_FIELDS = (
+    "id: string, set_id: string, version: string, "
     "effective_time: string, generic_name: variant, brand_name: variant, "
     "boxed_warning: variant, black_box_warning: variant, "
     "openfda: struct<generic_name: variant, brand_name: variant, "
     "substance_name: variant, manufacturer_name: variant, "
-    "has_black_box_warning: variant>>>"
+    "has_black_box_warning: variant>"
 )
+LABEL_PAGE_DDL = f"results array<struct<{_LABEL_FIELDS}>>"
+# The same page with the long warning texts, which few jobs read.
+LABEL_TEXT_PAGE_DDL = f"results array<struct<{_LABEL_FIELDS}, warnings: variant>>"
 
 # Landed files, one row per file, as delivered by the landing zone.
 LANDED_FILES_DDL = "path string, landed_at timestamp, body string"

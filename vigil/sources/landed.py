@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.codes import integer_text_value
 from vigil.functions.json import string_list
-from vigil.schemas import LABEL_PAGE_DDL, LANDED_REPORT_PAGE_DDL, PAGE_SIZE
+from vigil.schemas import LABEL_PAGE_DDL, LABEL_TEXT_PAGE_DDL, LANDED_REPORT_PAGE_DDL, PAGE_SIZE
 
 # File names of usable landed pages; the number is the page offset.
 REPORT_FILE_NAME = r"^batch_([0-9]+)\.json\z"
@@ -234,12 +234,12 @@ def ingest_progress(status: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 # ---------------------------------------------------------------- labels
 
 
-def explode_label_pages(files: DataFrame) -> DataFrame:
+def explode_label_pages(files: DataFrame, page_ddl: str = LABEL_PAGE_DDL) -> DataFrame:
     """Element rows of landed label pages (see :func:`explode_pages`)."""
-    return explode_pages(files, LABEL_FILE_NAME, LABEL_PAGE_DDL)
+    return explode_pages(files, LABEL_FILE_NAME, page_ddl)
 
 
-def label_docs(rows: DataFrame) -> DataFrame:
+def label_docs(rows: DataFrame, more_lists: tuple[str, ...] = ()) -> DataFrame:
     """One row per label of the used label files, names and warnings as lists."""
     current = current_elements(rows)
     e = F.col("element")
@@ -254,6 +254,7 @@ def label_docs(rows: DataFrame) -> DataFrame:
         string_list(e["boxed_warning"]).alias("boxed_warning"),
         string_list(e["black_box_warning"]).alias("black_box_warning"),
         string_list(e["openfda"]["has_black_box_warning"]).alias("has_black_box_warning"),
+        *[string_list(e[name]).alias(name) for name in more_lists],
     )
 
 
@@ -262,6 +263,11 @@ def scan_label_docs(files: DataFrame) -> DataFrame:
     return label_docs(explode_label_pages(files))
 
 
+def scan_label_texts(files: DataFrame) -> DataFrame:
+    """Label documents with the texts of their ``warnings`` field as well."""
+    return label_docs(explode_label_pages(files, LABEL_TEXT_PAGE_DDL), ("warnings",))
+
+
 def invalid_landed_files(report_files: DataFrame, label_files: DataFrame) -> DataFrame:
     """Quarantine list of both landing tables: source, path, reason."""
     reports = quarantine(file_status(explode_report_pages(report_files)), "report_pages")
