@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.operators.ranking import running_totals
 from vigil.session import run_dir
 
 
-def _distance(counts: DataFrame, numeric: list[str]) -> DataFrame:
-    """``column_name`` and ``distance`` from the shares ``old`` and ``new`` of each value."""
-    gap = F.abs(F.col("old") - F.col("new"))
-    parts = [counts.where(~F.col("column_name").isin(numeric)).groupBy("column_name").agg((F.sum(gap) / 2).alias("distance"))]
-    for name in numeric:
-        values = counts.where(F.col("column_name") == name).withColumn("x", F.col("value").cast("double"))
-        totals = running_totals(values, "x", ["n_old", "n_new"])
-        gap = F.abs(F.col("cum_n_old") / F.col("all_old") - F.col("cum_n_new") / F.col("all_new"))
-        parts.append(totals.groupBy("column_name").agg(F.max(gap).alias("distance")))
-    return reduce(DataFrame.union, parts)
+RANGES = 256
+
+
+def _greatest_gap(counts: DataFrame) -> DataFrame:
+    """The greatest difference between the groups' shares of numbers up to a value, for each column.
+
+    Shares add up over ranges of about as many values each, so no task sorts all values of a column.
+    """
+    values = counts.withColumn("x", F.col("value").cast("double"))
+    cuts = values.groupBy("column_name").agg(F.percentile_approx("x", [i / RANGES for i in range(1, RANGES)], 10_000).alias("cuts"))
+    ranged = values.join(F.broadcast(cuts), "column_name").withColumn("range", F.expr("size(filter(cuts, c -> c < x))")).drop("cuts")
+    sides = ["old", "new"]
+    earlier = Window.partitionBy("column_name").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("column_name", "range").agg(*[F.sum(f"n_{s}").alias(s) for s in sides])
+    totals = totals.select("column_name", "range", *[F.coalesce(F.sum(s).over(earlier), F.lit(0)).alias(f"before_{s}") for s in sides])
+    within = Window.partitionBy("column_name", "range").orderBy("x")
+    up_to = [(F.sum(f"n_{s}").over(within) + F.col(f"before_{s}")) / F.col(f"all_{s}") for s in sides]
+    gaps = ranged.join(F.broadcast(totals), ["column_name", "range"]).select("column_name", F.abs(up_to[0] - up_to[1]).alias("gap"))
+    return gaps.groupBy("column_name").agg(F.max("gap").alias("distance"))
 
 
 def feature_drift(old: DataFrame, new: DataFrame, columns: list[str], numeric: list[str]) -> DataFrame:
@@ -46,10 +52,12 @@ def feature_drift(old: DataFrame, new: DataFrame, columns: list[str], numeric: l
     named = spark.createDataFrame([(c,) for c in columns], "column_name string")
     totals = counts.groupBy("column_name").agg(*[total(name, kind) for name in ("old", "new") for kind in ("missing", "all")])
     known = counts.where("value is not null").join(F.broadcast(totals), "column_name").where("all_old > 0 and all_new > 0")
-    shares = known.withColumns({name: F.col(f"n_{name}") / F.col(f"all_{name}") for name in ("old", "new")})
+    gap = F.abs(F.col("n_old") / F.col("all_old") - F.col("n_new") / F.col("all_new"))
+    is_number = F.col("column_name").isin(numeric)
+    distances = known.where(~is_number).groupBy("column_name").agg((F.sum(gap) / 2).alias("distance")).union(_greatest_gap(known.where(is_number)))
     missing = [
         F.when(F.col(f"missing_{name}") + F.col(f"all_{name}") > 0, F.col(f"missing_{name}") / (F.col(f"missing_{name}") + F.col(f"all_{name}"))).alias(alias)
         for name, alias in (("old", "archive_missing"), ("new", "new_missing"))
     ]
-    found = named.join(F.broadcast(totals), "column_name", "left").join(F.broadcast(_distance(shares, numeric)), "column_name", "left")
+    found = named.join(F.broadcast(totals), "column_name", "left").join(F.broadcast(distances), "column_name", "left")
     return found.select("column_name", *missing, "distance")
