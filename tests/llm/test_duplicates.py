@@ -1,9 +1,11 @@
 """Duplicate finders against brute force, on small rows made up for the tests."""
 
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vigil.llm import fingerprints, near_duplicates, passages, vectors
 from vigil.llm.groups import components
@@ -109,6 +111,30 @@ def test_fingerprints_within_a_radius(spark, docs):
     assert pairs == {(a, b) for a in prints for b in prints if (int(a, 16) ^ int(b, 16)).bit_count() <= 6}
 
 
+def test_edits_are_compared_and_near_documents_counted(spark):
+    # Texts made up for the test.
+    long = " ".join(f"word{i}" for i in range(400))
+    texts = {1: long, 20: long, 40: long + " more", 41: long + " else", 60: "", 61: "", 80: "another text", 100: "one of its kind here"}
+    ids = list(texts)
+    rows = [(i, n, texts[i], texts[i][:5]) for i, n in zip(ids, ids[1:] + ids[:1])]
+    edits = spark.createDataFrame(rows, "doc_id long, next_id long, text string, edited string")
+    found = {r["doc_id"]: r for r in fingerprints.compare_edits(edits, F.col("doc_id") % 20 == 0).collect()}
+    assert sorted(found) == ids
+
+    def distance(a, b):
+        return (int(a, 16) ^ int(b, 16)).bit_count()
+
+    for i, following, text, edited in rows:
+        r = found[i]
+        assert (r["n_chars"], r["edited_sha256"]) == (len(text), sha256(edited.encode()).hexdigest())
+        assert r["near_edited"] == 1 - distance(r["fingerprint"], r["edited_fingerprint"]) / 128
+        assert r["near_next"] == 1 - distance(r["fingerprint"], found[following]["fingerprint"]) / 128
+        near = [j for j in ids if distance(r["fingerprint"], found[j]["fingerprint"]) <= fingerprints.RADIUS]
+        assert (r["n_near"], r["least_near_id"]) == ((len(near) - 1, min(near)) if i % 20 == 0 else (None, None))
+    assert found[20]["n_near"] == 3 and found[100]["n_near"] == 0
+    assert fingerprints.compare_edits(edits.where("false"), F.lit(True)).count() == 0
+
+
 def test_empty_tables(docs, spark):
     none = docs.where("false")
     assert near_duplicates.near_duplicates(none).count() == 0

@@ -20,9 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.words import blocks, find_words, mix, shingle_hashes
+from vigil.session import run_dir
 
 BITS = 128
 TERM_WORDS = 2
+RADIUS = 6
+"""Bits in which the fingerprints of near copies differ at most: about what one changed word in 200 turns over."""
 
 
 def simhash(texts: pa.Array) -> np.ndarray:
@@ -89,9 +92,43 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int) -> D
 
     def tables(frame: DataFrame, name: str) -> DataFrame:
         block = [F.substring("fingerprint", a + 1, b - a) for a, b in zip(edges, edges[1:])]
-        keys = [F.concat(F.lit(f"{i},{j}:"), block[i], block[j]) for i, j in combinations(range(parts), 2)]
+        keys = [F.xxhash64(F.lit(i), F.lit(j), block[i], block[j]) for i, j in combinations(range(parts), 2)]
         distinct = frame.where("fingerprint is not null").select("fingerprint").distinct()
         return distinct.select(F.col("fingerprint").alias(name), F.explode(F.array(*keys)).alias("key"))
 
     pairs = tables(queries, "query").join(tables(fingerprints, "fingerprint"), "key").drop("key")
     return pairs.withColumn("distance", hamming(F.col("query"), F.col("fingerprint"))).where(F.col("distance") <= radius).distinct()
+
+
+def count_near(queries: DataFrame, documents: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """For each distinct ``fingerprint`` of the queries, the documents within the radius.
+
+    ``documents`` has ``doc_id`` and ``fingerprint``. Returns ``n_near``, their number, and
+    ``least_near_id``, the least of their ids. Equal fingerprints are counted before the search.
+    """
+    groups = documents.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min("doc_id").alias("least"))
+    pairs = within_radius(queries, groups, radius).join(groups, "fingerprint")
+    return pairs.groupBy(F.col("query").alias("fingerprint")).agg(F.sum("n").alias("n_near"), F.min("least").alias("least_near_id"))
+
+
+def compare_edits(edits: DataFrame, query: Column, radius: int = RADIUS) -> DataFrame:
+    """Fingerprints of texts and of their edited versions, and how alike they and others are.
+
+    ``edits`` has ``doc_id``, which is unique and not null, ``text``, ``edited`` and ``next_id``, the
+    document to compare with; rows whose ``next_id`` is none of the ids go. For rows where ``query``
+    holds, all documents are searched: ``n_near`` is the number of others within ``radius`` bits and
+    ``least_near_id`` the least id within it, the row's own included. Both are null in other rows.
+    """
+    sized = edits.withColumns({"n_chars": F.char_length("text").cast("long"), "edited_sha256": F.sha2(F.col("edited").cast("binary"), 256)})
+    path = run_dir(edits.sparkSession, "edited-fingerprints")
+    fingerprint_texts(sized, ["text", "edited"]).withColumnsRenamed({"text": "fingerprint", "edited": "edited_fingerprint"}).write.parquet(path)
+    found = edits.sparkSession.read.parquet(path)
+    near = count_near(found.where(query), found.select("doc_id", "fingerprint"), radius)
+    searched = found.where(query).select("doc_id", "fingerprint").join(near, "fingerprint").select("doc_id", F.col("n_near") - 1, "least_near_id")
+    following = found.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    return found.join(following, "next_id").join(searched.toDF("doc_id", "n_near", "least_near_id"), "doc_id", "left").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        "n_near", "least_near_id",
+    )
