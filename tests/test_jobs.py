@@ -87,3 +87,9 @@ def test_conflicting_cache_entries(spark, small_tables):
     carried = Counter(k for r in keys.report_drug_keys(spark, small_tables).collect() for k in r["drug_keys"])
     found = keys.cache_label_conflicts(spark, small_tables).collect()
     assert found and all(r["cached_flag"] != r["label_flag"] and r["reports"] == carried[r["drug_key"]] for r in found)
+
+
+def test_packed_keys_come_back(spark, small_tables):
+    carried = {r["report_id"]: r["drug_keys"] for r in keys.report_drug_keys(spark, small_tables).collect()}
+    found = {r["report_id"]: (r["packed"], r["unpacked"]) for r in keys.pack_drug_keys(spark, small_tables).collect()}
+    assert found == {i: ("|".join(k), [p.strip() for p in "|".join(k).split("|") if p.strip()]) for i, k in carried.items()}

@@ -9,6 +9,7 @@ from vigil.operators import enrich as E
 from vigil.operators import features as FE
 from vigil.operators import labels as L
 from vigil.plans.tables import SourceTables
+from vigil.sources.csv_io import pack_keys, unpack_keys
 from vigil.sources.flag_cache import write_flag_cache
 from vigil.sources.landed import explode_label_pages, file_status, quarantine, scan_label_docs
 from vigil.session import run_dir
@@ -102,13 +103,7 @@ def uncached_drug_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_drug_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each report's keys pipe-joined for CSV, and split back."""
     keys = FE.report_drug_keys(SourceTables(spark, tables_dir).reports())
-    packed = F.array_join("drug_keys", "|")
-    parts = F.transform(F.split(packed, r"\|"), lambda p: F.regexp_replace(p, r"(?U)^\s+|\s+$", ""))
-    return keys.select(
-        "report_id",
-        packed.alias("packed"),
-        F.filter(parts, lambda p: p != F.lit("")).alias("unpacked"),
-    )
+    return keys.select("report_id", pack_keys().alias("packed")).withColumn("unpacked", unpack_keys(F.col("packed")))
 
 
 # ------------------------------------------------------------------ labels
