@@ -4,7 +4,7 @@ from tests.helpers import landed_frame, page_body
 from vigil.operators.paging import take_pages_to_target
 from vigil.plans.landing import ingest_landed
 from vigil.sources import landed as LD
-from vigil.sources.archive import archive_rows, read_archive, write_pages
+from vigil.sources.archive import LISTING_TASKS, archive_rows, read_archive, write_pages
 
 
 def _rep(srid, role="1", product="p", hosp=None):
@@ -101,3 +101,21 @@ def test_take_pages_to_target(spark):
     assert len(taken) == 34 and taken[-1]["rows_before"] == 33 * 300
     small = spark.createDataFrame([(0, 5), (300, 0), (600, 5)], "page_offset long, reports long")
     assert [r["page_offset"] for r in take_pages_to_target(small, 100).orderBy("page_offset").collect()] == [0, 300]
+
+
+def test_few_tasks_list_the_pages_of_an_archive(spark, scratch):
+    context = spark.sparkContext
+    pages = 2 * context.defaultParallelism + 40
+    rows = spark.range(pages).selectExpr("id * 300 as report_id", "id * 300 as page_offset", "0 as position")
+    write_pages(rows.repartition("page_offset"), f"{scratch}/archive")
+    before = spark.conf.get(LISTING_TASKS)
+    context.setJobGroup(scratch, "read the archive")
+    try:
+        archive = read_archive(spark, f"{scratch}/archive")
+        status = context.statusTracker()
+        stages = [s for job in status.getJobIdsForGroup(scratch) for s in status.getJobInfo(job).stageIds]
+        tasks = [status.getStageInfo(s).numTasks for s in stages]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert tasks and max(tasks) <= context.defaultParallelism
+    assert archive.count() == pages and spark.conf.get(LISTING_TASKS) == before

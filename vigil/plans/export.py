@@ -85,6 +85,7 @@ class CollectionRun:
 
     out_dir: str
     archive_dir: str
+    features: DataFrame
     dataset: DataFrame
     summary: DataFrame
 
@@ -94,20 +95,21 @@ def collect_dataset(spark: SparkSession, tables_dir: str) -> CollectionRun:
 
     Writes the merged archive, the raw feature table with drug keys, the
     refreshed flag cache, the final table, the CSV files and the seeded
-    sample; returns them with the collection summary.  Follow-up versions
-    sharing a report number stay separate rows.
+    sample; returns them with the collection summary.  The raw feature table
+    also keeps each report's number, version and landing time.  Follow-up
+    versions sharing a report number stay separate rows.
     """
     src = SourceTables(spark, tables_dir)
     out = run_dir(spark, "collect")
     archive_dir = merge_archive(spark, src.reports(), src.report_pages(), out)
     merged = read_archive(spark, archive_dir)
-    features = flatten_reports(merged, keep=["report_id"])
+    features = flatten_reports(merged, keep=["report_id", "safetyreportid", "safetyreportversion", "landed_at"])
     run = enrich(spark, features, src.label_pages(), src.flag_cache(), out)
     export_tables(spark, run.features, run.dataset, out)
     seeded_sample_rows(run.dataset).write.mode("errorifexists").parquet(f"{out}/sample")
     collection_summary(run.dataset, DATASET_COLUMNS).write.mode("errorifexists").parquet(f"{out}/summary")
     summary = spark.read.parquet(f"{out}/summary")
-    return CollectionRun(out, archive_dir, run.dataset.select("report_id", *DATASET_COLUMNS), summary)
+    return CollectionRun(out, archive_dir, run.features, run.dataset.select("report_id", *DATASET_COLUMNS), summary)
 
 
 def build_adverse_event_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from vigil.plans.tables import SourceTables
 from vigil.schemas import DATASET_COLUMNS
 from vigil.session import bounded_broadcast, run_dir
 from vigil.sources import landed
-from vigil.sources.archive import read_archive
 
 
 def reaction_term_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +95,7 @@ def current_case_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final dataset with the newest version of each case only, written and read back."""
     run = collect_dataset(spark, tables_dir)
     numbers = ["safetyreportid", "safetyreportversion"]
-    archive = read_archive(spark, run.archive_dir).select("report_id", *numbers, "landed_at")
-    cases = versions.newest_versions(archive).drop("landed_at").join(run.dataset, "report_id")
+    reports = run.features.select("report_id", *numbers, "landed_at")
+    cases = versions.newest_versions(reports).drop("landed_at").join(run.dataset, "report_id")
     cases.select("report_id", *numbers, *[F.col(c) for c in DATASET_COLUMNS]).write.parquet(f"{run.out_dir}/cases")
     return spark.read.parquet(f"{run.out_dir}/cases")

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.schemas import REPORT_FIELDS
+from vigil.session import session_setting
 
 # Columns of an archive row besides the nested report fields.
 PAGE_COLUMNS = ["report_id", "page_offset", "position", "source", "landed_at"]
+# Setting for the largest number of tasks that list a table's folders.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def archive_rows(reports: DataFrame, source: str) -> DataFrame:
@@ -48,6 +51,13 @@ def write_pages(rows: DataFrame, archive_dir: str) -> None:
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Report rows of an archive written by :func:`write_pages` (markers dropped)."""
-    rows = spark.read.parquet(archive_dir).where(F.col("position").isNotNull())
+    """Report rows of an archive written by :func:`write_pages` (markers dropped).
+
+    Spark lists each folder in a task of its own and sends every task the
+    whole list of folders, so that listing all pages would take a time that
+    grows with their square.  Here a few tasks share the folders.
+    """
+    with session_setting(spark, LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        found = spark.read.parquet(archive_dir)
+    rows = found.where(F.col("position").isNotNull())
     return rows.withColumn("page_offset", F.col("page_offset").cast("bigint"))
