@@ -2,6 +2,7 @@ import os
 
 from tests.helpers import landed_frame, page_body
 from vigil.plans.landing import ingest_landed
+from vigil.plans.streams import streaming_enriched_ingest
 from vigil.streaming import ingest as S
 
 
@@ -96,3 +97,13 @@ def test_a_replayed_batch_counts_once(spark, scratch):
         S._append(S.landed_rows(landed_frame(spark, WAVES[0])), table, 0)
     assert _rows(spark, table) == [(0, 1), (1, 0)]
     assert [r["reason"] for r in S.unused_files(spark, table).collect()] == ["name"]
+
+
+def test_one_batch_takes_many_part_files(spark, scratch):
+    for wave in WAVES:
+        landed_frame(spark, wave).coalesce(1).write.mode("append").parquet(f"{scratch}/report_pages.parquet")
+    label = page_body([{"id": "1", "generic_name": "p", "boxed_warning": "made up for the test"}])
+    landed_frame(spark, [("landing/labels/d1/label_0.json", "2026-05-01 00:00:00", label)]).write.parquet(f"{scratch}/label_pages.parquet")
+    rows = streaming_enriched_ingest(spark, scratch, f"{scratch}/work").collect()
+    assert sorted((r["report_id"], r["seriousnesshospitalization"], r["has_black_box_warning"]) for r in rows) == [(0, 0, 1), (300, 0, 1), (301, 1, 1)]
+    assert spark.read.parquet(f"{scratch}/work/enriched").select("batch_id").distinct().count() == 1

@@ -33,6 +33,8 @@ ROW_COLUMNS = [
     "safetyreportid", "safetyreportversion",
 ]
 RAW_COLUMNS = ["report_id", "page_offset", *DATASET_COLUMNS, "drug_keys"]
+# Part files of a table that one batch takes up: enough for all cores of a cluster, while a stop repeats one batch only.
+MAX_FILES_PER_BATCH = 200
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -46,11 +48,12 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def table_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """Stream landed-file rows stored as Parquet files of ``folder`` matching ``file_glob``.
 
     A table that is itself a folder of part files is streamed from that folder.
+    A batch takes many files, since a file may be one task and keep one core busy.
     """
     table = f"{folder.rstrip('/')}/{file_glob}"
     if "*" not in file_glob and not any(f.endswith(f"/{file_glob}") for f in spark.read.schema(LANDED_FILES_DDL).parquet(table).inputFiles()):
