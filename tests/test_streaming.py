@@ -1,3 +1,5 @@
+import contextlib
+import io
 import os
 
 from tests.helpers import landed_frame, page_body
@@ -107,3 +109,13 @@ def test_one_batch_takes_many_part_files(spark, scratch):
     rows = streaming_enriched_ingest(spark, scratch, f"{scratch}/work").collect()
     assert sorted((r["report_id"], r["seriousnesshospitalization"], r["has_black_box_warning"]) for r in rows) == [(0, 0, 1), (300, 0, 1), (301, 1, 1)]
     assert spark.read.parquet(f"{scratch}/work/enriched").select("batch_id").distinct().count() == 1
+
+
+def test_class_counts_parse_each_page_once(spark):
+    every = landed_frame(spark, [f for wave in WAVES for f in wave] + [("landing/reports/d4/batch_600.json", "2026-06-01 00:00:00", "{"), ("landing/reports/d4/batch_900.json", "2026-06-01 00:00:00", "{")])
+    counts = S.page_class_counts(every)
+    assert sorted(map(tuple, counts.collect())) == [(0, 1, 0), (300, 1, 1), (600, 0, 0)]
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        S.page_class_counts(every).explain(True)
+    assert plan.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].count("from_json") == 1

@@ -197,10 +197,12 @@ def page_class_counts(files: DataFrame) -> DataFrame:
     On a stream this is an aggregation whose state holds one row per page: a
     later file takes the place of an earlier one, whose reports stop counting.
     """
-    pages = LD.parse_pages(files, LD.REPORT_FILE_NAME, LANDED_REPORT_PAGE_DDL).where(F.col("reason").isNull())
+    pages = LD.parse_pages(files, LD.REPORT_FILE_NAME, LANDED_REPORT_PAGE_DDL).where(F.col("page_offset").isNotNull())
     hospitalized = F.size(F.filter("results", lambda r: F.coalesce(code_is(r["seriousnesshospitalization"], "1"), F.lit(False))))
-    counted = pages.select("page_offset", "landed_at", "path", "n_results", hospitalized.alias("class_1"))
-    latest = counted.groupBy("page_offset").agg(F.max(F.struct("landed_at", "path", "n_results", "class_1")).alias("latest"))
+    counted = pages.select("page_offset", "landed_at", "path", "n_results", "reason", hospitalized.alias("class_1"))
+    # Unusable files are left out here, since a filter on the reason would parse every page a second time.
+    usable = F.when(F.col("reason").isNull(), F.struct("landed_at", "path", "n_results", "class_1"))
+    latest = counted.groupBy("page_offset").agg(F.max(usable).alias("latest")).where(F.col("latest").isNotNull())
     return latest.select("page_offset", (F.col("latest.n_results") - F.col("latest.class_1")).alias("class_0"), "latest.class_1")
 
 
