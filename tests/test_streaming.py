@@ -2,9 +2,12 @@ import contextlib
 import io
 import os
 
+from pyspark.sql import functions as F
+
 from tests.helpers import landed_frame, page_body
 from vigil.plans.landing import ingest_landed
 from vigil.plans.streams import streaming_enriched_ingest
+from vigil.plans.tables import SourceTables
 from vigil.streaming import ingest as S
 
 
@@ -119,3 +122,18 @@ def test_class_counts_parse_each_page_once(spark):
     with contextlib.redirect_stdout(plan):
         S.page_class_counts(every).explain(True)
     assert plan.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].count("from_json") == 1
+
+
+def test_pages_of_one_file_are_parsed_by_many_tasks(spark, scratch):
+    files = [(f"landing/reports/d1/batch_{300 * i}.json", "2026-05-01 00:00:00", page_body([_rep(f"r{i}")])) for i in range(40)]
+    for name in ("report_pages", "label_pages"):
+        landed_frame(spark, files).coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
+    tasks = []
+
+    def sink(batch, batch_id):
+        tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+
+    S._start(S.table_stream(spark, scratch, "report_pages.parquet"), sink, f"{scratch}/checkpoint", {}).awaitTermination()
+    tables = SourceTables(spark, scratch)
+    tasks += [pages.select(F.spark_partition_id()).distinct().count() for pages in (tables.report_pages(), tables.label_pages())]
+    assert len(tasks) == 3 and min(tasks) > 1

@@ -78,11 +78,14 @@ def rank_reports_for_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The model learns from the archive.
     """
-    new = new_reports(spark, tables_dir)
+    run = run_dir(spark, "review_list")
+    # Both the scores and the list read the new reports, so the search for them runs once.
+    new_reports(spark, tables_dir).write.parquet(f"{run}/new_reports")
+    new = spark.read.parquet(f"{run}/new_reports")
     classifier = M.train_classifier(M.model_inputs(enrich_boxed_warning(spark, tables_dir)))
     scored = M.score(classifier, M.model_inputs(new)).select("report_id", "label", "score")
     listed = new.select("report_id", "safetyreportid").join(scored, "report_id")
-    path = f"{run_dir(spark, 'review_list')}/reports"
+    path = f"{run}/reports"
     positions(listed, [F.desc("score"), F.asc("report_id")]).write.parquet(path)
     return spark.read.parquet(path).select("report_id", "safetyreportid", "label", "score", F.col("position").cast("long").alias("position"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.sources.flag_cache import read_flag_cache
+from vigil.sources.landed import spread_pages
 from vigil.sources.tables import read_table
 
 
@@ -32,10 +33,10 @@ class SourceTables:
         return spread(read_table(self.spark, self.dir, "reports"))
 
     def report_pages(self) -> DataFrame:
-        return spread(read_table(self.spark, self.dir, "report_pages"))
+        return spread_pages(read_table(self.spark, self.dir, "report_pages"))
 
     def label_pages(self) -> DataFrame:
-        return read_table(self.spark, self.dir, "label_pages")
+        return spread_pages(read_table(self.spark, self.dir, "label_pages"))
 
     def flag_cache(self) -> DataFrame:
         return read_flag_cache(self.spark, f"{self.dir}/flag_cache.parquet")

@@ -28,6 +28,18 @@ LABEL_FILE_NAME = r"^label_([0-9]+)\.json\z"
 
 # Quarantine reasons, in the order they are tested.
 REASONS = ("name", "json", "no_results", "superseded")
+# Tasks that share the pages of a table, per core: several, since pages differ in length.
+PAGE_TASKS_PER_CORE = 4
+
+
+def spread_pages(files: DataFrame) -> DataFrame:
+    """Deal landed files out to all cores by path, whatever files they are stored in.
+
+    A Parquet file of hundreds of pages is often one row group, which only one
+    task can read, and parsing a page takes far longer than moving it.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(PAGE_TASKS_PER_CORE * cores, "path")
 
 
 def file_name(path: Column) -> Column:

@@ -53,12 +53,12 @@ def table_stream(
     """Stream landed-file rows stored as Parquet files of ``folder`` matching ``file_glob``.
 
     A table that is itself a folder of part files is streamed from that folder.
-    A batch takes many files, since a file may be one task and keep one core busy.
+    A batch takes many files and deals their pages out to all cores.
     """
     table = f"{folder.rstrip('/')}/{file_glob}"
     if "*" not in file_glob and not any(f.endswith(f"/{file_glob}") for f in spark.read.schema(LANDED_FILES_DDL).parquet(table).inputFiles()):
         folder, file_glob = table, "*"
-    return (
+    return LD.spread_pages(
         spark.readStream.schema(LANDED_FILES_DDL)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("pathGlobFilter", file_glob)
